@@ -233,3 +233,29 @@ __all__ = [
     "sanitized_strings",
     "count_keys",
 ]
+
+
+def page_entry_counts(pages: DataFrame) -> DataFrame:
+    """Per distinct page: readability and the number of flattened entries.
+
+    A listing contributes its approach count, or one entry when its list is
+    missing or empty, exactly as flattening emits rows.  Only the small
+    count rows are shuffled to drop repeated landings.
+    """
+    parsed = parse_pages(pages)
+    entries = F.aggregate(
+        F.map_values("days"),
+        F.lit(0).cast("long"),
+        lambda acc, day: acc
+        + F.coalesce(
+            F.aggregate(
+                day,
+                F.lit(0).cast("long"),
+                lambda a, listing: a + F.greatest(_size0(listing["close_approach_data"]), F.lit(1)).cast("long"),
+            ),
+            F.lit(0).cast("long"),
+        ),
+    )
+    return parsed.select(
+        "page_id", "readable", F.when(F.col("readable"), entries).otherwise(F.lit(0).cast("long")).alias("entries")
+    ).dropDuplicates(["page_id"])
