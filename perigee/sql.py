@@ -1,25 +1,30 @@
 """Reference SQL kept beside the jobs it describes.
 
-Each ``<name>.sql`` file in the package states, in DuckDB's dialect over
-the landing tables registered as views, what the job of the same name
-returns.  Tests run both and compare.
+Modules define top-level constants named ``<JOB>_SQL`` holding DuckDB SQL
+over the landing tables registered as views; each states what the job of
+that name returns.  Tests run both and compare.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+import importlib
+
+_MODULES = (
+    "perigee.operators.staging_sql",
+    "perigee.operators.marts_sql",
+    "perigee.sources.ledger_sql",
+)
 
 
 def oracle_queries() -> dict[str, str]:
     """Map of job name to its reference SQL text."""
     found: dict[str, str] = {}
-    root = resources.files("perigee")
-    stack = [root]
-    while stack:
-        folder = stack.pop()
-        for item in folder.iterdir():
-            if item.is_dir():
-                stack.append(item)
-            elif item.name.endswith(".sql"):
-                found[item.name[: -len(".sql")]] = item.read_text()
+    for name in _MODULES:
+        try:
+            module = importlib.import_module(name)
+        except ModuleNotFoundError:
+            continue
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and isinstance(value, str):
+                found[attr[: -len("_SQL")].lower()] = value
     return dict(sorted(found.items()))
