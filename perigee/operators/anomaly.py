@@ -198,16 +198,27 @@ def forest_samples(
 ) -> tuple[DataFrame, int]:
     """Rows of each tree's sample: columns ``tree``, approach_id and features.
 
-    A pool of the n_trees * psi rows with the smallest seeded hash of their
-    id is taken as a top-k (each partition keeps its own best rows), then
-    each tree draws psi rows of the pool without replacement by a second
-    hash of (seed, tree, id).  The pool is bounded by n_trees * 256 rows.
+    Each tree gets psi = min(256, n) rows drawn uniformly without
+    replacement.  A pool of the n_trees * psi rows with the smallest seeded
+    hash of their id is taken as a top-k (each partition keeps only its own
+    best rows).  When the data holds at least that many rows, the pool is
+    dealt out in hash order into disjoint samples; otherwise every tree
+    draws its own psi rows from the pool by a second hash of (seed, tree,
+    id).  Either way the pool, and so this step, is bounded by
+    n_trees * 256 rows whatever the data size.
     """
     usable = features.where(" AND ".join(f"{f} IS NOT NULL" for f in FEATURES))
     n = usable.count()
     psi = min(MAX_SAMPLE, n)
-    pool = usable.orderBy(F.xxhash64(F.lit(seed), "approach_id"), "approach_id").limit(n_trees * psi)
-    per_tree = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
+    size = n_trees * psi
+    priority = F.xxhash64(F.lit(seed), "approach_id")
+    pool = usable.withColumn("_h", priority).orderBy("_h", "approach_id").limit(size)
+    if n >= size:
+        # The pool is bounded, so one ordered window over it is cheap.
+        dealt = pool.withColumn("_r", F.row_number().over(Window.orderBy("_h", "approach_id")) - 1)
+        samples = dealt.withColumn("tree", (F.col("_r") % n_trees).cast("int")).drop("_r", "_h")
+        return samples, psi
+    per_tree = pool.drop("_h").select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
     draw = F.row_number().over(
         Window.partitionBy("tree").orderBy(F.xxhash64(F.lit(seed), "tree", "approach_id"), "approach_id")
     )

@@ -7,8 +7,8 @@ plus the row count of all earlier partitions is its global position.  The
 counts table has one row per partition, so the broadcast of the offsets is
 bounded by the partition count, not by the data.
 
-The numbered rows are checkpointed once so that the counting pass and the
-numbering pass see the same partitioning.
+The sorted rows and their in-partition positions are written once, so the
+counting pass and the numbering pass read the same rows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perigee.sources.tables import ensure_checkpoint_dir
+from perigee.sources.tables import materialize
 
 _OFFSET_BITS = 33
 
@@ -33,14 +33,10 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str = "row
     Ties in ``order`` are numbered in an arbitrary but consistent way; pass
     a total order when the ids themselves must be reproducible.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     cols = _order_columns(order)
-    ordered = (
-        df.repartitionByRange(*cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    ordered = materialize(
+        df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn("_mid", F.monotonically_increasing_id()),
+        "numbered",
     )
     part = F.shiftright("_mid", _OFFSET_BITS)
     offset = F.col("_mid").bitwiseAND((1 << _OFFSET_BITS) - 1)

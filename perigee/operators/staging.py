@@ -53,12 +53,16 @@ def flatten_pages(parsed: DataFrame) -> DataFrame:
     approach position 0 with the approach fields NULL.  Repeated landings of
     a page give repeated rows; see :func:`distinct_positions`.
     """
-    days = parsed.where("readable").select(
-        "page_id", "fetched_at", F.posexplode("days").alias("day_pos", "day_key", "listings")
-    )
+    # Outer explodes followed by a filter on the generated position: a plain
+    # explode makes the optimizer add a "non-empty" filter on its input and
+    # push it below the page spread, which would parse every body twice.
+    # Unreadable pages have no day map and yield no rows.
+    days = parsed.select(
+        "page_id", "fetched_at", F.posexplode_outer("days").alias("day_pos", "day_key", "listings")
+    ).where(F.col("day_pos").isNotNull())
     listings = days.select(
-        "page_id", "fetched_at", "day_pos", "day_key", F.posexplode("listings").alias("listing_pos", "l")
-    )
+        "page_id", "fetched_at", "day_pos", "day_key", F.posexplode_outer("listings").alias("listing_pos", "l")
+    ).where(F.col("listing_pos").isNotNull())
     approaches = listings.select(
         "page_id",
         "fetched_at",

@@ -3,7 +3,7 @@
 ``data_dir`` holds ``feed_pages.parquet``, ``fetch_attempts.parquet`` and
 ``ingest_runs.parquet``.  Each function builds what it needs from the
 landed pages through a :class:`Landing` context, which stages the pages
-once per call (checkpointed, so later steps do not parse JSON again) and
+once per call (written once, so later steps do not parse JSON again) and
 derives the star schema, scores and flags from that staged table.
 """
 
@@ -60,9 +60,8 @@ class Landing:
     @cached_property
     def staged_ordered(self) -> DataFrame:
         """Staged rows with the kept row's feed order, materialized once."""
-        tables.ensure_checkpoint_dir(self.spark)
         p = self.params
-        return staging.staged_with_order(self.pages, p.window, p.max_miss_distance_lunar).checkpoint(eager=True)
+        return tables.materialize(staging.staged_with_order(self.pages, p.window, p.max_miss_distance_lunar), "staged")
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -100,9 +99,8 @@ class Landing:
 
     @cached_property
     def scores(self) -> DataFrame:
-        tables.ensure_checkpoint_dir(self.spark)
         p = self.params
-        return anomaly.isolation_forest_score(self.features, p.n_trees, p.forest_seed).checkpoint(eager=True)
+        return tables.materialize(anomaly.isolation_forest_score(self.features, p.n_trees, p.forest_seed), "scores")
 
     @cached_property
     def outliers(self) -> DataFrame:

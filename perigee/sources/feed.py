@@ -115,7 +115,7 @@ def read_raw_feed(pages: DataFrame) -> DataFrame:
     one page row give one row.  Counting is a per-row expression; only the
     small count rows are shuffled to drop repeats.
     """
-    parsed = parse_pages(pages).where("readable")
+    parsed = parse_pages(pages)
     listings = F.map_values("days")
     listing_count = F.aggregate(listings, F.lit(0), lambda acc, day: acc + _size0(day))
     approach_count = F.aggregate(
@@ -124,13 +124,21 @@ def read_raw_feed(pages: DataFrame) -> DataFrame:
         lambda acc, day: acc
         + F.coalesce(F.aggregate(day, F.lit(0), lambda a, listing: a + _size0(listing["close_approach_data"])), F.lit(0)),
     )
-    return parsed.select(
-        "page_id",
-        "element_count",
-        F.size("days").alias("day_count"),
-        listing_count.alias("listing_count"),
-        approach_count.alias("approach_count"),
-    ).dropDuplicates(["page_id"])
+    # Filtering after the de-duplicating aggregate keeps the filter from being
+    # pushed below the parse, which would parse every body twice.
+    return (
+        parsed.select(
+            "page_id",
+            "readable",
+            "element_count",
+            F.size("days").alias("day_count"),
+            listing_count.alias("listing_count"),
+            approach_count.alias("approach_count"),
+        )
+        .dropDuplicates(["page_id"])
+        .where("readable")
+        .drop("readable")
+    )
 
 
 def quarantine_pages(pages: DataFrame) -> DataFrame:
@@ -139,14 +147,20 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
     reason is 'not_json' for text that is not JSON (empty text and HTML
     error pages included), else 'no_objects'.
     """
-    parsed = parse_pages(pages).where(~F.col("readable"))
-    return parsed.select(
-        *PAGE_COLUMNS[:4],
-        "page",
-        "fetched_at",
-        F.when(~F.col("is_json"), F.lit("not_json")).otherwise(F.lit("no_objects")).alias("reason"),
-        F.char_length("body").cast("int").alias("body_chars"),
-    ).dropDuplicates(["page_id"])
+    parsed = parse_pages(pages)
+    return (
+        parsed.select(
+            *PAGE_COLUMNS[:4],
+            "page",
+            "fetched_at",
+            "readable",
+            F.when(~F.col("is_json"), F.lit("not_json")).otherwise(F.lit("no_objects")).alias("reason"),
+            F.char_length("body").cast("int").alias("body_chars"),
+        )
+        .dropDuplicates(["page_id"])
+        .where(~F.col("readable"))
+        .drop("readable")
+    )
 
 
 # --- Sanitizing whole documents -------------------------------------------------

@@ -49,10 +49,15 @@ def chunk_completion(pages: DataFrame) -> DataFrame:
     latest of those pages' first landings.  The earliest over all n is when
     the chunk became landed.  All steps are aggregates over page rows.
     """
-    readable = parse_pages(pages).where("readable").select("start_date", "end_date", "page", "page_count", "fetched_at")
-    first_landing = readable.where((F.col("page") >= 0) & (F.col("page") < F.col("page_count"))).groupBy(
-        "start_date", "end_date", "page_count", "page"
-    ).agg(F.min("fetched_at").alias("first_at"))
+    parsed = parse_pages(pages).select("start_date", "end_date", "page", "page_count", "fetched_at", "readable")
+    in_range = parsed.where((F.col("page") >= 0) & (F.col("page") < F.col("page_count")))
+    # Readability enters the aggregate rather than a filter, which the
+    # optimizer would push below the parse and so parse twice.
+    first_landing = (
+        in_range.groupBy("start_date", "end_date", "page_count", "page")
+        .agg(F.min(F.when(F.col("readable"), F.col("fetched_at"))).alias("first_at"))
+        .where(F.col("first_at").isNotNull())
+    )
     per_count = first_landing.groupBy("start_date", "end_date", "page_count").agg(
         F.count(F.lit(1)).alias("pages"), F.max("first_at").alias("complete_at")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +15,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan that yields fewer partitions than task slots.
+
+    Page bodies are large, so parsing is CPU-bound per row.  A landing of
+    many files already scans as many partitions and is left untouched (no
+    shuffle); a small landing packed into a few row groups would otherwise
+    parse on a few cores only.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key)
+
+
 def feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_pages")
+    """The landed pages, spread over the task slots when the scan is small."""
+    return spread_small_scan(read_table(spark, data_dir, "feed_pages"), "page_id")
 
 
 def fetch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +83,18 @@ def output_root(spark: SparkSession) -> str:
     path = f"{root}/perigee-tables"
     spark.conf.set(_OUTPUT_CONF, path)
     return path
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan only
+    once (a reliable RDD checkpoint of an uncached plan recomputes it to
+    write the files) and stores columns compressed.  Every call writes a
+    fresh folder, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
