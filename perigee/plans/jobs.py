@@ -269,19 +269,28 @@ def pending_chunks(spark: SparkSession, data_dir: str, params: Params = DEFAULT)
     return ledger.chunks_to_fetch(run, tables.feed_pages(spark, data_dir), params.chunk_days)
 
 
-def run_all(spark: SparkSession, data_dir: str, params: Params = DEFAULT, transport=None) -> DataFrame:
+def run_all(
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = DEFAULT,
+    transport=None,
+    api_base: str = "",
+    api_key: str = "",
+) -> DataFrame:
     """Every stage in order; one row count per written table.
 
     Ingest fetches only chunks not yet landed (nothing, when all have
-    landed); a failing data contract is reported and the run continues.
+    landed) and appends them to the landing folder; a failing data contract
+    is reported and the run continues.
     """
     pending = pending_chunks(spark, data_dir, params)
     if pending.limit(1).count() > 0:
         if transport is None:
             raise RuntimeError("chunks are missing from the landing and no feed transport was given")
-        from perigee.sources.ingest import ingest_feed
+        from perigee.sources import ingest
 
-        ingest_feed(spark, data_dir, transport, params)
+        run = ingest.new_run(spark, int(dt.datetime.now().timestamp()), api_base, params)
+        ingest.ingest_feed(spark, run, tables.feed_pages(spark, data_dir), transport, data_dir, api_key, params)
     stage_feed(spark, data_dir, params)
     land = staged_landing(spark, data_dir, params)
     check_quality(spark, data_dir, land)
