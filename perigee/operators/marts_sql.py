@@ -364,3 +364,32 @@ SELECT g.is_potentially_hazardous, coalesce(m.n, 0) AS n,
          AS median_m
 FROM g LEFT JOIN m USING (is_potentially_hazardous)"""
 )
+
+CHECK_QUALITY_SQL = (
+    "WITH "
+    + STAGED_CTE
+    + ",\nviolations AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{chk}' AS \"check\" FROM staged WHERE {cond}" for _c, chk, cond, _v in _CHECKS
+    )
+    + """
+),
+per_check AS (SELECT 'fail' AS status, "check", count(*) AS failures FROM violations GROUP BY "check")
+SELECT * FROM per_check
+UNION ALL
+SELECT 'pass', NULL, 0 WHERE NOT EXISTS (SELECT 1 FROM per_check)"""
+)
+
+BUILD_WAREHOUSE_SQL = (
+    _WITH
+    + f"""
+SELECT 'dim_date' AS table_name, (SELECT count(*) FROM calendar) AS rows
+UNION ALL SELECT 'dim_neo', (SELECT count(*) FROM objects)
+UNION ALL SELECT 'fact_close_approach', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'mart_daily_neo', (SELECT count(DISTINCT date) FROM dated)
+UNION ALL SELECT 'mart_hazard_summary', (SELECT count(DISTINCT {_BAND}) FROM fact)
+UNION ALL SELECT 'mart_size_distribution',
+  (SELECT count(DISTINCT CASE WHEN est_diameter_mean_m >= 1000 THEN 1000
+                              ELSE floor(est_diameter_mean_m / 50) * 50 END) FROM fact)
+UNION ALL SELECT 'mart_monthly_neo', (SELECT count(*) FROM (SELECT DISTINCT year, month FROM dated))"""
+)

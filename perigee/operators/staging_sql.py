@@ -144,3 +144,37 @@ FILTER_APPROACHES_SQL = "WITH " + FLAT_CTE + "\nSELECT * FROM filtered"
 CLEAN_APPROACHES_SQL = "WITH " + STAGED_CTE + f"\nSELECT {STAGED_COLUMN_LIST} FROM staged"
 
 FACT_CLOSE_APPROACH_SQL = "WITH " + STAGED_CTE + "\nSELECT * FROM fact"
+
+# Merging later landings into a table staged from earlier ones ends with
+# exactly the table staged from all pages at once.
+MERGE_STAGED_SQL = CLEAN_APPROACHES_SQL
+
+READ_RAW_FEED_SQL = (
+    "WITH "
+    + FLAT_CTE
+    + """,
+per_day AS (
+  SELECT page_id, day_pos, count(l) AS listings,
+         sum(CASE WHEN json_type(l, '$.close_approach_data') = 'ARRAY'
+                  THEN json_array_length(l, '$.close_approach_data') ELSE 0 END) AS approaches
+  FROM day_rows LEFT JOIN listing_rows USING (page_id, day_pos) GROUP BY page_id, day_pos
+)
+SELECT r.page_id,
+       CASE WHEN json_type(d.doc, '$.element_count') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(d.doc, '$.element_count') AS BIGINT) END AS element_count,
+       CAST(len(json_keys(r.neo)) AS INTEGER) AS day_count,
+       CAST(coalesce((SELECT sum(listings) FROM per_day p WHERE p.page_id = r.page_id), 0) AS INTEGER) AS listing_count,
+       CAST(coalesce((SELECT sum(approaches) FROM per_day p WHERE p.page_id = r.page_id), 0) AS INTEGER)
+         AS approach_count
+FROM readable r JOIN docs d USING (page_id)"""
+)
+
+STAGE_FEED_SQL = (
+    "WITH "
+    + STAGED_CTE
+    + """
+SELECT (SELECT count(*) FROM flat_typed) AS rows_raw, (SELECT count(*) FROM staged) AS rows_clean,
+       (SELECT count(*) FROM flat_typed) - (SELECT count(*) FROM staged) AS rows_removed,
+       (SELECT count(*) FROM readable) AS pages_read,
+       (SELECT count(*) FROM pages) - (SELECT count(*) FROM readable) AS pages_quarantined"""
+)
