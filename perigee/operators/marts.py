@@ -125,16 +125,18 @@ def object_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_objects(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct objects per day from a HyperLogLog++ sketch.
-
-    The sketch has a fixed size per day, so the estimate scales to days of
-    any size; at rsd 1% the daily error stays well inside 5%.  The estimate
-    is capped by the day's row count, which it can never truly exceed.
+def approx_daily_distinct_objects(fact: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct objects per day from a DataSketches HLL sketch.
+
+    The sketch is bounded (2^lg_k registers at most) and merges across
+    partitions, so days of any size cost the same; lg_k 14 gives about 0.8%
+    relative error, and small days stay exact because the sketch keeps an
+    exact list of hashed values until it fills.  The estimate is capped by
+    the day's row count, which it can never truly exceed.
     """
     return fact.groupBy(F.col("close_approach_date").alias("date")).agg(
         F.count(F.lit(1)).cast("long").alias("approaches"),
-        F.approx_count_distinct("neo_id", rsd).alias("_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("neo_id", lg_k)).alias("_est"),
     ).select("date", "approaches", F.least(F.col("_est"), F.col("approaches")).cast("double").alias("distinct_neos_est"))
 
 

@@ -7,8 +7,6 @@ is well defined without relying on row order, which Spark does not keep.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -231,19 +229,14 @@ def duplicate_conflicts(filtered: DataFrame) -> DataFrame:
     )
 
 
-def merge_new_approaches(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Insert incoming clean rows whose approach key is not yet staged.
+def new_approaches(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming filtered rows whose approach key is not staged yet.
 
     ``existing`` holds staged rows; ``incoming`` holds filtered rows with
-    their feed order.  Rows already present are never updated; among new
+    their feed order.  Rows already staged are never touched; among new
     rows the first in feed order wins.  The NULL-safe anti join is a
     shuffle join on the key, sized by the data, with no broadcast.
     """
-    new_rows = first_in_feed_order(incoming)
-    cond = [new_rows[k].eqNullSafe(existing[k]) for k in APPROACH_KEY]
-    added = new_rows.join(existing.select(*APPROACH_KEY), cond, "left_anti")
-    return existing.select(*STAGED_COLUMNS).unionByName(added.select(*STAGED_COLUMNS))
-
-
-def cutoff_literal(cutoff: str | dt.datetime) -> Column:
-    return F.lit(cutoff).cast("timestamp")
+    fresh = first_in_feed_order(incoming)
+    cond = [fresh[k].eqNullSafe(existing[k]) for k in APPROACH_KEY]
+    return fresh.join(existing.select(*APPROACH_KEY), cond, "left_anti").select(*STAGED_COLUMNS, *FEED_ORDER)

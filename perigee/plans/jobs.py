@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from perigee.config import DEFAULT, Params
 from perigee.operators import anomaly, marts, quality, risk, staging, star, stats
-from perigee.operators.staging import FEED_ORDER, STAGED_COLUMNS
+from perigee.operators.staging import STAGED_COLUMNS
 from perigee.plans import sinks
 from perigee.plans.landing import Landing
 from perigee.sources import feed, ledger, tables
@@ -127,10 +127,7 @@ def merge_staged(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_MERGE
     before.write.mode("overwrite").parquet(path)
     existing = spark.read.parquet(path)
     later = staging.filter_approaches(staging.flatten_pages(feed.parse_pages(pages.where(F.col("fetched_at") >= at))))
-    new_rows = staging.first_in_feed_order(later)
-    cond = [new_rows[k].eqNullSafe(existing[k]) for k in staging.APPROACH_KEY]
-    added = new_rows.join(existing.select(*staging.APPROACH_KEY), cond, "left_anti")
-    added.select(*STAGED_COLUMNS, *FEED_ORDER).write.mode("append").parquet(path)
+    staging.new_approaches(existing, later).write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*STAGED_COLUMNS)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from perigee.functions.columns import API_KEY_REPLACEMENT, count_keys, redact_keys
+from perigee.functions.columns import API_KEY_REPLACEMENT
 
 APPROACH_SCHEMA = (
     "struct<close_approach_date:string, close_approach_date_full:string,"
@@ -232,21 +232,6 @@ def sanitize_payloads(pages: DataFrame) -> DataFrame:
     return out.select("page_id", "s.body_clean", "s.links_removed", "s.keys_redacted")
 
 
-def sanitized_strings(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Redact api keys in the named text columns of a parsed table."""
-    return df.select(*[redact_keys(c).alias(c) if c in columns else F.col(c) for c in df.columns])
-
-
-__all__ = [
-    "PAGE_SCHEMA",
-    "LISTING_SCHEMA",
-    "parse_pages",
-    "read_raw_feed",
-    "quarantine_pages",
-    "sanitize_payloads",
-    "sanitized_strings",
-    "count_keys",
-]
 
 
 def page_entry_counts(pages: DataFrame) -> DataFrame:
