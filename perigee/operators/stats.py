@@ -2,8 +2,8 @@
 
 Every test aggregates the approach table down to a handful of numbers with
 Spark; only those numbers reach the driver, where the p-values are computed
-(the incomplete beta and erfc come from Commons Math, which Spark bundles,
-through ``reflect``).
+(the regularized incomplete beta comes from Commons Math, which Spark
+bundles, through ``reflect``; erfc is Python's).
 """
 
 from __future__ import annotations
@@ -123,7 +123,7 @@ def mann_whitney_u(fact: DataFrame) -> DataFrame:
             var = n1 * n2 / 12.0 * ((n + 1) - agg["tie"] / (n * (n - 1.0)))
             if var > 0:
                 z = (abs(u - n1 * n2 / 2.0) - 0.5) / math.sqrt(var)
-                p = min(1.0, erfc(spark, z / math.sqrt(2.0)))
+                p = min(1.0, math.erfc(z / math.sqrt(2.0)))
     return spark.createDataFrame(
         [(n1, n2, u, z, p)], "n_hazardous bigint, n_safe bigint, u double, z double, p_value double"
     )

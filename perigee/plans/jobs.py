@@ -70,8 +70,9 @@ def staged_landing(spark: SparkSession, data_dir: str, params: Params = DEFAULT)
     return Landing(spark, data_dir, params, staged_ordered=staged)
 
 
-def stage_summary(land: Landing, staged: DataFrame) -> DataFrame:
-    per_page = feed.page_entry_counts(land.pages).agg(
+def stage_summary(land: Landing, staged: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """Staging counts; ``pages`` may be a written :func:`feed.page_summary`."""
+    per_page = (pages if pages is not None else feed.page_entry_counts(land.pages)).agg(
         F.sum(F.when(F.col("readable"), F.col("entries"))).alias("rows_raw"),
         F.count_if("readable").alias("pages_read"),
         F.count_if(~F.col("readable")).alias("pages_quarantined"),
@@ -88,9 +89,11 @@ def stage_feed(spark: SparkSession, data_dir: str, params: Params = DEFAULT) ->
     """Parse, flatten, clean and deduplicate the landed pages; write the staged
     table and the quarantine; return the staging summary."""
     land = Landing(spark, data_dir, params)
-    write_quarantine(land)
+    root = _root(spark)
+    summary = tables.materialize(feed.page_summary(land.pages), "page_summary")
+    sinks.write_table(feed.quarantine_from_summary(summary), root, "quarantine_pages")
     staged = write_staged(land)
-    return stage_summary(land, staged)
+    return stage_summary(land, staged, summary)
 
 
 def write_quarantine(land: Landing) -> DataFrame:

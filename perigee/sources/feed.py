@@ -234,16 +234,37 @@ def sanitize_payloads(pages: DataFrame) -> DataFrame:
 
 
 
-def page_entry_counts(pages: DataFrame) -> DataFrame:
-    """Per distinct page: readability and the number of flattened entries.
+def page_summary(pages: DataFrame) -> DataFrame:
+    """Per distinct page: its landing columns, readability, quarantine reason,
+    body length and the number of entries flattening emits for it.
 
-    A listing contributes its approach count, or one entry when its list is
-    missing or empty, exactly as flattening emits rows.  Only the small
-    count rows are shuffled to drop repeated landings.
+    One parse serves both the quarantine and the staging counts; only these
+    small rows are shuffled to drop repeated landings.
     """
     parsed = parse_pages(pages)
-    entries = F.aggregate(
-        F.map_values("days"),
+    entries = _entries(F.col("days"))
+    return (
+        parsed.select(
+            *PAGE_COLUMNS,
+            "readable",
+            F.when(~F.col("is_json"), F.lit("not_json")).otherwise(F.lit("no_objects")).alias("reason"),
+            F.char_length("body").cast("int").alias("body_chars"),
+            F.when(F.col("readable"), entries).otherwise(F.lit(0).cast("long")).alias("entries"),
+        )
+        .dropDuplicates(["page_id"])
+    )
+
+
+def quarantine_from_summary(summary: DataFrame) -> DataFrame:
+    """The quarantine rows of a :func:`page_summary`."""
+    return summary.where(~F.col("readable")).select(
+        *PAGE_COLUMNS[:5], "fetched_at", "reason", "body_chars"
+    )
+
+
+def _entries(days: Column) -> Column:
+    return F.aggregate(
+        F.map_values(days),
         F.lit(0).cast("long"),
         lambda acc, day: acc
         + F.coalesce(
@@ -255,6 +276,15 @@ def page_entry_counts(pages: DataFrame) -> DataFrame:
             F.lit(0).cast("long"),
         ),
     )
-    return parsed.select(
-        "page_id", "readable", F.when(F.col("readable"), entries).otherwise(F.lit(0).cast("long")).alias("entries")
-    ).dropDuplicates(["page_id"])
+
+
+def page_entry_counts(pages: DataFrame) -> DataFrame:
+    """Per distinct page: readability and the number of flattened entries.
+
+    A listing contributes its approach count, or one entry when its list is
+    missing or empty, exactly as flattening emits rows.  Only the small
+    count rows are shuffled to drop repeated landings.
+    """
+    parsed = parse_pages(pages)
+    entries = F.when(F.col("readable"), _entries(F.col("days"))).otherwise(F.lit(0).cast("long"))
+    return parsed.select("page_id", "readable", entries.alias("entries")).dropDuplicates(["page_id"])
