@@ -193,6 +193,29 @@ def _forest_from_nodes(nodes: pd.DataFrame, sample_size: int, max_depth: int) ->
     return Forest(feature, threshold, left, right, leaf_path, sample_size, max_depth)
 
 
+_HASH_MIN = -(1 << 63)
+_HASH_SPAN = 1 << 64
+
+
+def smallest_hashes(df: DataFrame, h: str, k: int, n: int) -> DataFrame:
+    """Rows that include the k smallest values of the 64-bit hash ``h``.
+
+    Hashes are uniform, so a threshold passing about 2k of the n rows keeps
+    every row the bottom k can contain; the threshold doubles until at
+    least k rows pass, so the result is exact.  A top-k over the survivors
+    then merges about 2k rows instead of k rows from every partition.
+    """
+    if n <= k:
+        return df
+    fraction = min(1.0, 2.0 * k / n)
+    while True:
+        cut = _HASH_MIN + int(fraction * _HASH_SPAN)
+        kept = df if fraction >= 1.0 else df.where(F.col(h) < F.lit(cut))
+        if fraction >= 1.0 or kept.count() >= k:
+            return kept
+        fraction = min(1.0, fraction * 2.0)
+
+
 def forest_samples(
     features: DataFrame, n_trees: int = DEFAULT.n_trees, seed: int = DEFAULT.forest_seed
 ) -> tuple[DataFrame, int]:
@@ -211,8 +234,8 @@ def forest_samples(
     n = usable.count()
     psi = min(MAX_SAMPLE, n)
     size = n_trees * psi
-    priority = F.xxhash64(F.lit(seed), "approach_id")
-    pool = usable.withColumn("_h", priority).orderBy("_h", "approach_id").limit(size)
+    hashed = usable.withColumn("_h", F.xxhash64(F.lit(seed), "approach_id"))
+    pool = smallest_hashes(hashed, "_h", size, n).orderBy("_h", "approach_id").limit(size)
     if n >= size:
         # The pool is bounded, so one ordered window over it is cheap.
         dealt = pool.withColumn("_r", F.row_number().over(Window.orderBy("_h", "approach_id")) - 1)

@@ -393,3 +393,25 @@ UNION ALL SELECT 'mart_size_distribution',
                               ELSE floor(est_diameter_mean_m / 50) * 50 END) FROM fact)
 UNION ALL SELECT 'mart_monthly_neo', (SELECT count(*) FROM (SELECT DISTINCT year, month FROM dated))"""
 )
+
+CHART_DAILY_APPROACHES_SQL = (
+    _WITH + "\nSELECT date, count(*) AS approaches, count_if(is_potentially_hazardous) AS hazardous_count"
+    " FROM dated GROUP BY date"
+)
+
+CHART_HAZARD_BY_SIZE_SQL = (
+    _WITH
+    + f"""
+SELECT {_BAND} AS size_band, count(*) AS approaches,
+       round(avg(CAST(is_potentially_hazardous AS INTEGER)) * 100, 2) AS hazardous_share_pct
+FROM fact GROUP BY 1"""
+)
+
+CHART_SIZE_DISTRIBUTION_SQL = (
+    _WITH
+    + """
+SELECT CAST(CASE WHEN est_diameter_mean_m >= 1000 THEN 1000 ELSE floor(est_diameter_mean_m / 50) * 50 END AS INTEGER)
+         AS size_bin_m,
+       count_if(is_potentially_hazardous) AS hazardous_count, count_if(NOT is_potentially_hazardous) AS other_count
+FROM fact GROUP BY 1"""
+)

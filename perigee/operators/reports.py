@@ -23,13 +23,34 @@ def chart_scatter_points(risk: DataFrame) -> DataFrame:
     )
 
 
+def chart_daily_approaches(daily: DataFrame) -> DataFrame:
+    """Daily counts and hazardous counts in date order, for the daily chart."""
+    return daily.select("date", "approaches", "hazardous_count").orderBy("date")
+
+
+def chart_hazard_by_size(summary: DataFrame) -> DataFrame:
+    """Hazard share per size band in band order, for the bar chart."""
+    return summary.select("size_band", "approaches", "hazardous_share_pct").orderBy("size_band")
+
+
+def chart_size_distribution(histogram: DataFrame) -> DataFrame:
+    """Histogram bins in size order, split into hazardous and other counts."""
+    return histogram.select(
+        "size_bin_m",
+        "hazardous_count",
+        (F.col("approaches") - F.col("hazardous_count")).alias("other_count"),
+    ).orderBy("size_bin_m")
+
+
 def kpi_overview(fact: DataFrame, risk: DataFrame, anomalies: DataFrame) -> DataFrame:
     """Headline figures; each input is reduced to one row, then combined."""
     head = fact.agg(
         F.lit(1).alias("_k"),
         F.count(F.lit(1)).cast("long").alias("approaches"),
         F.count_distinct("neo_id").cast("long").alias("distinct_objects"),
-        round_away(F.count_if("is_potentially_hazardous") * 100.0 / F.count(F.lit(1)), 1).alias("hazardous_pct"),
+        round_away(F.try_divide(F.count_if("is_potentially_hazardous") * 100.0, F.count(F.lit(1))), 1).alias(
+            "hazardous_pct"
+        ),
         F.min("miss_distance_lunar").alias("closest_miss_lunar"),
     )
     high = risk.agg(F.lit(1).alias("_k"), F.count_if(F.col("risk_score") >= 50).cast("long").alias("high_risk_approaches"))

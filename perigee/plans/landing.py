@@ -334,6 +334,18 @@ def chart_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.chart_scatter_points(Landing(spark, data_dir).risk)
 
 
+def chart_daily_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.chart_daily_approaches(marts.mart_daily_neo(Landing(spark, data_dir).fact_dated))
+
+
+def chart_hazard_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.chart_hazard_by_size(Landing(spark, data_dir).hazard_summary)
+
+
+def chart_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.chart_size_distribution(marts.mart_size_distribution(Landing(spark, data_dir).fact))
+
+
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Landing(spark, data_dir)
     return reports.kpi_overview(land.fact, land.risk, land.anomalies)

@@ -34,6 +34,26 @@ def read_written(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def scan_staged(spark: SparkSession, root: str, view: str = "stg_approaches") -> DataFrame:
+    """The written staged table as a relation, also registered as a view."""
+    staged = read_written(spark, root, view)
+    staged.createOrReplaceTempView(view)
+    return staged
+
+
+def register_views(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
+    """Register written tables as temporary views for ``spark.sql``.
+
+    New marts can then be written as SQL over the warehouse, e.g.
+    ``spark.sql("SELECT ... FROM fact_close_approach JOIN dim_date USING (date_key)")``.
+    """
+    frames = {}
+    for name in names:
+        frames[name] = read_written(spark, root, name)
+        frames[name].createOrReplaceTempView(name)
+    return frames
+
+
 def new_export_folder(root: str) -> str:
     """A fresh folder for one export run.
 

@@ -47,3 +47,13 @@ def test_standardize_uses_population_deviation(spark):
     assert z[2]["z_log_diameter"] == pytest.approx(1.0)
     assert z[3]["z_log_diameter"] is None
     assert z[1]["z_velocity"] == pytest.approx(-1.224744871)
+
+
+def test_smallest_hashes_keeps_the_exact_bottom_k(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.range(20000).withColumnRenamed("id", "approach_id").withColumn("_h", F.xxhash64(F.lit(7), "approach_id"))
+    kept = anomaly.smallest_hashes(df, "_h", 500, 20000)
+    assert kept.count() < 20000
+    bottom = [r[0] for r in df.orderBy("_h").limit(500).select("approach_id").collect()]
+    assert [r[0] for r in kept.orderBy("_h").limit(500).select("approach_id").collect()] == bottom
