@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.config import DEFAULT, Params
-from perigee.operators import anomaly, marts, reports, risk, staging, star, stats
+from perigee.operators import anomaly, marts, quality, reports, risk, staging, star, stats
 from perigee.operators.staging import STAGED_COLUMNS
 from perigee.sources import feed, ledger, tables
 
@@ -233,20 +233,14 @@ def approx_daily_median_diameter(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from perigee.operators import quality
-
     return quality.column_profile(Landing(spark, data_dir).staged)
 
 
 def table_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    from perigee.operators import quality
-
     return quality.table_metrics(Landing(spark, data_dir).staged)
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from perigee.operators import quality
-
     return quality.contract_violations(Landing(spark, data_dir).staged)
 
 
