@@ -269,7 +269,9 @@ def isolation_forest_score(
         return features.select("approach_id", F.lit(None).cast("double").alias("anomaly_score"))
     max_depth = int(node_table["depth"].max())
     forest = _forest_from_nodes(node_table, psi, max_depth)
-    shipped = spark.sparkContext.broadcast(forest)
+    # Plain arrays travel with standard pickling; the bounded forest is
+    # broadcast once per executor rather than sent with every task.
+    shipped = spark.sparkContext.broadcast(vars(forest))
 
     @F.pandas_udf("double")
     def score(a: pd.Series, b: pd.Series, c: pd.Series) -> pd.Series:
@@ -277,7 +279,7 @@ def isolation_forest_score(
         ok = ~np.isnan(x).any(axis=1)
         out = np.full(len(x), np.nan)
         if ok.any():
-            out[ok] = shipped.value.score(x[ok])
+            out[ok] = Forest(**shipped.value).score(x[ok])
         return pd.Series(out)
 
     scored = features.withColumn("_s", score(*[F.col(f) for f in FEATURES]))

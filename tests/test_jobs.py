@@ -87,3 +87,20 @@ def test_risk_percentile_estimates(spark, folder):
         assert r["n"] == n and v in scores
         assert sum(x < v for x in scores) <= p * n + 0.005 * n
         assert sum(x > v for x in scores) <= (1 - p) * n + 0.005 * n
+
+
+def test_full_run_writes_every_table(spark, folder):
+    counts = {r["table_name"]: r["rows"] for r in jobs.run_all(spark, folder).collect()}
+    assert set(counts) == {"stg_approaches", *jobs.EXPORTED_TABLES}
+    assert counts["stg_approaches"] == landing.clean_approaches(spark, folder).count()
+    assert counts["fact_close_approach"] == counts["stg_approaches"]
+    assert counts["dim_date"] == 182
+    assert counts["mart_hazard_stats"] == 4
+    assert counts["mart_risk_ranking"] == min(100, counts["mart_close_approach_risk"])
+    root = spark.conf.get("perigee.output.dir")
+    written = {name: sinks.read_written(spark, root, name) for name in jobs.EXPORTED_TABLES}
+    manifest = {r["table_name"]: r for r in jobs.export_tables(spark, folder, 182, frames=written).collect()}
+    assert manifest["dim_date"]["formats"] == ["parquet", "csv"]
+    assert manifest["fact_close_approach"]["formats"] == ["parquet"]
+    assert manifest["fact_close_approach"]["columns"][0] == "approach_id"
+    assert {n: r["rows"] for n, r in manifest.items()} == {n: counts[n] for n in jobs.EXPORTED_TABLES}
