@@ -90,12 +90,22 @@ def fact_close_approach(staged_ordered: DataFrame) -> DataFrame:
     return numbered.withColumn("date_key", date_key("close_approach_date")).select(*FACT_COLUMNS)
 
 
+def fact_rows(staged: DataFrame) -> DataFrame:
+    """The fact's rows without the surrogate id: one per staged approach.
+
+    Aggregates that never look at ``approach_id`` read these, so they do not
+    pay for numbering the rows.
+    """
+    return staged.withColumn("date_key", date_key("close_approach_date")).select(
+        *[c for c in FACT_COLUMNS if c != "approach_id"]
+    )
+
+
 def fact_with_date(fact: DataFrame, calendar: DataFrame, window: Window = DEFAULT.window) -> DataFrame:
     """Fact rows with calendar attributes; days outside the calendar drop out."""
+    leading = [c for c in ("approach_id", "neo_id", "date_key") if c in fact.columns]
     return fact.join(calendar_side(calendar.drop("date"), window), "date_key", "inner").select(
-        "approach_id",
-        "neo_id",
-        "date_key",
+        *leading,
         F.col("close_approach_date").alias("date"),
         "year",
         "month",

@@ -162,10 +162,10 @@ def warehouse_frames(land: Landing) -> dict[str, DataFrame]:
         "dim_date": land.calendar,
         "dim_neo": land.objects,
         "fact_close_approach": land.fact,
-        "mart_daily_neo": marts.mart_daily_neo(land.fact_dated),
+        "mart_daily_neo": marts.mart_daily_neo(land.rows_dated),
         "mart_hazard_summary": land.hazard_summary,
-        "mart_size_distribution": marts.mart_size_distribution(land.fact),
-        "mart_monthly_neo": marts.mart_monthly_neo(land.fact_dated),
+        "mart_size_distribution": marts.mart_size_distribution(land.rows),
+        "mart_monthly_neo": marts.mart_monthly_neo(land.rows_dated),
     }
 
 
@@ -201,7 +201,7 @@ def score_risk(spark: SparkSession, data_dir: str, land: Landing | None = None)
 def hazard_stats(spark: SparkSession, data_dir: str, land: Landing | None = None) -> DataFrame:
     """Write the four size-versus-hazard statistics."""
     land = land or Landing(spark, data_dir)
-    return sinks.write_table(stats.hazard_stats(land.fact), _root(spark), "mart_hazard_stats")
+    return sinks.write_table(stats.hazard_stats(land.rows), _root(spark), "mart_hazard_stats")
 
 
 def write_anomalies(land: Landing) -> DataFrame:
@@ -242,7 +242,7 @@ def export_tables(
         frames = dict(warehouse_frames(land))
         frames["mart_close_approach_risk"] = land.risk
         frames["mart_risk_ranking"] = risk.risk_ranking(land.risk, land.params.ranking_length)
-        frames["mart_hazard_stats"] = stats.hazard_stats(land.fact)
+        frames["mart_hazard_stats"] = stats.hazard_stats(land.rows)
         frames["mart_neo_anomalies"] = land.anomalies
     folder = sinks.new_export_folder(_root(spark))
     entries = []

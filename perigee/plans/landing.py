@@ -84,6 +84,15 @@ class Landing:
     def fact_dated(self) -> DataFrame:
         return star.fact_with_date(self.fact, self.calendar, self.params.window)
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Fact rows without ids, for aggregates that do not use them."""
+        return star.fact_rows(self.staged_ordered)
+
+    @cached_property
+    def rows_dated(self) -> DataFrame:
+        return star.fact_with_date(self.rows, self.calendar, self.params.window)
+
     @cached_property
     def named(self) -> DataFrame:
         return star.fact_with_name(self.fact, self.objects)
@@ -112,7 +121,7 @@ class Landing:
 
     @cached_property
     def hazard_summary(self) -> DataFrame:
-        return marts.mart_hazard_summary(self.fact)
+        return marts.mart_hazard_summary(self.rows)
 
 
 # --- sources and the ledger ------------------------------------------------
@@ -198,7 +207,7 @@ def fact_with_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_daily_neo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.mart_daily_neo(Landing(spark, data_dir).fact_dated)
+    return marts.mart_daily_neo(Landing(spark, data_dir).rows_dated)
 
 
 def mart_hazard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,27 +215,27 @@ def mart_hazard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.mart_size_distribution(Landing(spark, data_dir).fact)
+    return marts.mart_size_distribution(Landing(spark, data_dir).rows)
 
 
 def mart_monthly_neo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.mart_monthly_neo(Landing(spark, data_dir).fact_dated)
+    return marts.mart_monthly_neo(Landing(spark, data_dir).rows_dated)
 
 
 def size_band_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.size_band_by_month(Landing(spark, data_dir).fact_dated)
+    return marts.size_band_by_month(Landing(spark, data_dir).rows_dated)
 
 
 def object_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.object_summary(Landing(spark, data_dir).fact)
+    return marts.object_summary(Landing(spark, data_dir).rows)
 
 
 def approx_daily_distinct_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.approx_daily_distinct_objects(Landing(spark, data_dir).fact)
+    return marts.approx_daily_distinct_objects(Landing(spark, data_dir).rows)
 
 
 def approx_daily_median_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.approx_daily_median_diameter(Landing(spark, data_dir).fact)
+    return marts.approx_daily_median_diameter(Landing(spark, data_dir).rows)
 
 
 # --- quality ---------------------------------------------------------------
@@ -281,15 +290,15 @@ def approx_risk_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_biserial(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.point_biserial(Landing(spark, data_dir).fact)
+    return stats.point_biserial(Landing(spark, data_dir).rows)
 
 
 def mann_whitney_u(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.mann_whitney_u(Landing(spark, data_dir).fact)
+    return stats.mann_whitney_u(Landing(spark, data_dir).rows)
 
 
 def group_log_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.group_log_median(Landing(spark, data_dir).fact)
+    return stats.group_log_median(Landing(spark, data_dir).rows)
 
 
 # --- anomalies -------------------------------------------------------------
@@ -329,7 +338,7 @@ def chart_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_daily_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.chart_daily_approaches(marts.mart_daily_neo(Landing(spark, data_dir).fact_dated))
+    return reports.chart_daily_approaches(marts.mart_daily_neo(Landing(spark, data_dir).rows_dated))
 
 
 def chart_hazard_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,23 +346,23 @@ def chart_hazard_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.chart_size_distribution(marts.mart_size_distribution(Landing(spark, data_dir).fact))
+    return reports.chart_size_distribution(marts.mart_size_distribution(Landing(spark, data_dir).rows))
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Landing(spark, data_dir)
-    return reports.kpi_overview(land.fact, land.risk, land.anomalies)
+    return reports.kpi_overview(land.rows, land.risk, land.anomalies)
 
 
 def moving_average_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Landing(spark, data_dir)
-    daily = land.fact.groupBy(F.col("close_approach_date").alias("date")).agg(F.count(F.lit(1)).alias("approaches"))
+    daily = land.rows.groupBy(F.col("close_approach_date").alias("date")).agg(F.count(F.lit(1)).alias("approaches"))
     return reports.moving_average_7d(daily, land.calendar)
 
 
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Landing(spark, data_dir)
-    return reports.month_over_month(land.fact, land.params.window)
+    return reports.month_over_month(land.rows, land.params.window)
 
 
 def hazard_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
