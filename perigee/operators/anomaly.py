@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from perigee.config import DEFAULT
 from perigee.operators.ranking import exact_quantiles
+from perigee.sources.tables import spread_small_scan
 
 RULES = (
     ("very_large", "est_diameter_mean_m", ">", 1000.0),
@@ -254,7 +255,11 @@ def isolation_forest_fit(
     """Fit the forest; returns its node table and the per-tree sample size."""
     samples, psi = forest_samples(features, n_trees, seed)
     max_depth = max(int(math.ceil(math.log2(psi))), 0) if psi > 1 else 0
-    nodes = samples.groupBy("tree").applyInPandas(_fit_tree_factory(seed, max_depth), _TREE_SCHEMA)
+    # The samples are small, so adaptive execution would pack every tree into
+    # one task; an explicit partition count keeps the trees fitting in parallel.
+    slots = features.sparkSession.sparkContext.defaultParallelism
+    spread = samples.repartition(max(1, min(n_trees, slots)), "tree")
+    nodes = spread.groupBy("tree").applyInPandas(_fit_tree_factory(seed, max_depth), _TREE_SCHEMA)
     return nodes, psi
 
 
@@ -282,7 +287,8 @@ def isolation_forest_score(
             out[ok] = Forest(**shipped.value).score(x[ok])
         return pd.Series(out)
 
-    scored = features.withColumn("_s", score(*[F.col(f) for f in FEATURES]))
+    rows = spread_small_scan(features, "approach_id")
+    scored = rows.withColumn("_s", score(*[F.col(f) for f in FEATURES]))
     return scored.select("approach_id", F.when(~F.isnan("_s"), F.col("_s")).alias("anomaly_score"))
 
 

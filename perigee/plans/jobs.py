@@ -92,7 +92,8 @@ def stage_feed(spark: SparkSession, data_dir: str, params: Params = DEFAULT) ->
     root = _root(spark)
     summary = tables.materialize(feed.page_summary(land.pages), "page_summary")
     sinks.write_table(feed.quarantine_from_summary(summary), root, "quarantine_pages")
-    staged = write_staged(land)
+    fresh = staging.staged_with_order(land.pages, params.window, params.max_miss_distance_lunar)
+    staged = sinks.write_table(fresh, root, STAGED_TABLE)
     return stage_summary(land, staged, summary)
 
 

@@ -95,7 +95,9 @@ class Landing:
 
     @cached_property
     def named(self) -> DataFrame:
-        return star.fact_with_name(self.fact, self.objects)
+        """Approaches with object names, written once: risk, features, rules
+        and the anomaly table all read it, some several times."""
+        return tables.materialize(star.fact_with_name(self.fact, self.objects), "named")
 
     # --- analytics ------------------------------------------------------
     @cached_property
@@ -104,7 +106,9 @@ class Landing:
 
     @cached_property
     def features(self) -> DataFrame:
-        return anomaly.standardize_features(self.named)
+        """Standardized features, written once: sampling, fitting and scoring
+        each read them."""
+        return tables.materialize(anomaly.standardize_features(self.named), "features")
 
     @cached_property
     def scores(self) -> DataFrame:

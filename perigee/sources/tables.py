@@ -16,12 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a scan that yields fewer partitions than task slots.
+    """Hash-partition a frame that has fewer partitions than task slots.
 
-    Page bodies are large, so parsing is CPU-bound per row.  A landing of
-    many files already scans as many partitions and is left untouched (no
-    shuffle); a small landing packed into a few row groups would otherwise
-    parse on a few cores only.
+    Used before CPU-heavy row work (parsing page bodies, scoring with the
+    forest).  Large inputs already have many partitions and are left
+    untouched (no shuffle); small ones packed into a few partitions would
+    otherwise run on a few cores only.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
