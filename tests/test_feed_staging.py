@@ -210,3 +210,27 @@ def test_sanitize_plain_text_redaction():
     text, links, keys = feed._sanitize_text('oops ?api_key=abc&z=1 "api_key=" done')
     assert text == 'oops ?api_key=REDACTED&z=1 "api_key=REDACTED" done'
     assert (links, keys) == (0, 2)
+
+
+def test_sanitize_landed_pages(spark, data_root):
+    import os
+    import re
+
+    folder = os.path.join(data_root, "sf0.001")
+    raw = {r["page_id"]: r["body"] for r in spark.read.parquet(f"{folder}/feed_pages.parquet").collect()}
+    out = feed.sanitize_payloads(spark.read.parquet(f"{folder}/feed_pages.parquet")).collect()
+    assert len(out) == len(raw)
+    for r in out:
+        body = raw[r["page_id"]]
+        try:
+            json.loads(body)
+            valid = True
+        except ValueError:
+            valid = False
+        if valid:
+            assert r["links_removed"] == body.count('"links":')
+            assert '"links"' not in r["body_clean"]
+        assert re.search(r"api_key=(?!REDACTED)", r["body_clean"]) is None
+        again, links, keys = feed._sanitize_text(r["body_clean"])
+        assert (links, keys) == (0, sum(1 for _ in re.finditer("api_key=", r["body_clean"])))
+        assert (json.loads(again) == json.loads(r["body_clean"])) if valid else again == r["body_clean"]
