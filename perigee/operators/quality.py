@@ -33,8 +33,7 @@ POSITIVE = ("est_diameter_min_m", "est_diameter_max_m", "est_diameter_mean_m", "
 ROW_ID = ("neo_id", "approach_datetime", "miss_distance_km")
 
 
-def column_profile(staged: DataFrame, columns=PROFILED) -> DataFrame:
-    """Null rate (4 decimals, half to even), least and greatest value per column."""
+def _profile_aggregates(columns) -> list[Column]:
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in columns:
         aggs += [
@@ -42,7 +41,16 @@ def column_profile(staged: DataFrame, columns=PROFILED) -> DataFrame:
             F.min(c).cast("double").alias(f"{c}__min"),
             F.max(c).cast("double").alias(f"{c}__max"),
         ]
-    row = staged.agg(*aggs)
+    return aggs
+
+
+def column_profile(staged: DataFrame, columns=PROFILED) -> DataFrame:
+    """Null rate (4 decimals, half to even), least and greatest value per column."""
+    return _profile_rows(staged.agg(*_profile_aggregates(columns)), columns)
+
+
+def _profile_rows(row: DataFrame, columns=PROFILED) -> DataFrame:
+    """Turn the one-row profile aggregate into a row per column."""
 
     def rate(c: str) -> Column:
         return F.when(F.col("_n") > 0, round_even(F.col(f"{c}__nulls") / F.col("_n"), 4)).otherwise(0.0)
@@ -61,17 +69,34 @@ def column_profile(staged: DataFrame, columns=PROFILED) -> DataFrame:
     return row.select(F.inline(entries))
 
 
-def table_metrics(staged: DataFrame) -> DataFrame:
-    """Row count, distinct objects, hazardous share and date range."""
+def _metric_aggregates() -> list[Column]:
     n = F.count(F.lit(1))
     share = F.when(n > 0, round_even(F.count_if("is_potentially_hazardous") / n, 4))
-    return staged.agg(
+    return [
         n.cast("long").alias("row_count"),
         F.count_distinct("neo_id").cast("long").alias("distinct_neos"),
         share.alias("hazardous_share"),
         F.min("close_approach_date").alias("date_min"),
         F.max("close_approach_date").alias("date_max"),
-    )
+    ]
+
+
+METRIC_COLUMNS = ("row_count", "distinct_neos", "hazardous_share", "date_min", "date_max")
+
+
+def table_metrics(staged: DataFrame) -> DataFrame:
+    """Row count, distinct objects, hazardous share and date range."""
+    return staged.agg(*_metric_aggregates())
+
+
+def metrics_and_profile(staged: DataFrame, columns=PROFILED) -> tuple[dict, list[dict]]:
+    """Table metrics and the column profile from one pass over the table."""
+    aggregated = staged.agg(*_metric_aggregates(), *_profile_aggregates(columns))
+    row = aggregated.first()
+    metrics = {c: row[c] for c in METRIC_COLUMNS}
+    one = staged.sparkSession.createDataFrame([row], aggregated.schema)
+    profile = [r.asDict() for r in _profile_rows(one, columns).collect()]
+    return metrics, profile
 
 
 def _failure(column: str, check: str, failed: Column, numeric: bool) -> Column:

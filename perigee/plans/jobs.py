@@ -147,8 +147,7 @@ def check_quality(spark: SparkSession, data_dir: str, land: Landing | None = Non
     staged = land.staged
     report = quality.quality_report(quality.contract_violations(staged))
     rows = [r.asDict() for r in report.collect()]
-    metrics = quality.table_metrics(staged).first().asDict()
-    profile = [r.asDict() for r in quality.column_profile(staged).collect()]
+    metrics, profile = quality.metrics_and_profile(staged)
     status = "pass" if rows and rows[0]["status"] == "pass" else "fail"
     payload = {"status": status, "metrics": metrics, "columns": profile, "failures": rows}
     sinks.write_json_report(spark, _root(spark), "quality_report", payload)
