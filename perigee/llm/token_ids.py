@@ -7,13 +7,13 @@ operations, and only words not met before go to the tokenizer.
 
 from __future__ import annotations
 
-import sys
-import types
 from array import array
 
 import numpy as np
 import pyarrow as pa
 
+from perigee.llm.worker import worker_store
+
 #: Words remembered per generation; two generations are kept in each worker.
 REMEMBERED = 400_000
 _BLANK = np.zeros(256, bool)
@@ -27,11 +27,6 @@ _UNSURE = np.zeros(256, bool)
 _UNSURE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
-def _worker_store() -> dict:
-    """A dictionary that lives as long as the Python worker, across tasks."""
-    return sys.modules.setdefault("_perigee_worker", types.ModuleType("_perigee_worker")).__dict__
-
-
 def word_cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Positions in UTF-8 ``data`` where a text starts or tokenizers surely separate: around single blanks between words, and after a letter before a sign."""
     cut = np.zeros(len(data) + 1, bool)
@@ -121,7 +116,7 @@ class WordTokenizer:
 
 def worker_tokenizer(vocabulary: str) -> WordTokenizer:
     """The worker's tokenizer for this vocabulary, made on first use."""
-    store = _worker_store().setdefault("tokenizers", {})
+    store = worker_store().setdefault("tokenizers", {})
     key = hash(vocabulary)
     if key not in store:
         store[key] = WordTokenizer(vocabulary)
