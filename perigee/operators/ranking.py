@@ -94,7 +94,7 @@ def exact_quantiles(
     out = targets.join(lo_hi, [*groups, "p"], "inner") if groups else targets.join(lo_hi, ["p"], "inner")
     # Weighted form: exact for the median's middle pair and safe with -inf.
     quantile = (1.0 - F.col("_frac")) * F.col("_vlo") + F.col("_frac") * F.col("_vhi")
-    return out.select(*groups, "p", "n", F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(quantile).alias("quantile"))
+    return out.select(*groups, "p", "n", F.when((F.col("_frac") == 0) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo")).otherwise(quantile).alias("quantile"))
 
 
 def exact_median(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> DataFrame:

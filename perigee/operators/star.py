@@ -9,10 +9,6 @@ from perigee.config import DEFAULT, Window
 from perigee.operators.ranking import number_rows
 from perigee.operators.staging import FEED_ORDER
 
-# A calendar is one row per day of the window; it is broadcast in joins only
-# while it stays below this many days (a century of days is ~37k rows).
-CALENDAR_BROADCAST_DAYS = 100_000
-
 FACT_COLUMNS = [
     "approach_id",
     "neo_id",
@@ -53,11 +49,6 @@ def dim_date(spark: SparkSession, window: Window = DEFAULT.window) -> DataFrame:
     )
 
 
-def calendar_side(calendar: DataFrame, window: Window = DEFAULT.window) -> DataFrame:
-    """The calendar, hinted for broadcast when its size bound allows."""
-    return F.broadcast(calendar) if window.days <= CALENDAR_BROADCAST_DAYS else calendar
-
-
 def dim_neo(staged: DataFrame) -> DataFrame:
     """One row per object id (NULL ids form one group).
 
@@ -104,7 +95,7 @@ def fact_rows(staged: DataFrame) -> DataFrame:
 def fact_with_date(fact: DataFrame, calendar: DataFrame, window: Window = DEFAULT.window) -> DataFrame:
     """Fact rows with calendar attributes; days outside the calendar drop out."""
     leading = [c for c in ("approach_id", "neo_id", "date_key") if c in fact.columns]
-    return fact.join(calendar_side(calendar.drop("date"), window), "date_key", "inner").select(
+    return fact.join(calendar.drop("date"), "date_key", "inner").select(
         *leading,
         F.col("close_approach_date").alias("date"),
         "year",

@@ -30,10 +30,6 @@ def regularized_beta(spark: SparkSession, x: float, a: float, b: float) -> float
     return _java_double(spark, _BETA, "regularizedBeta", x, a, b)
 
 
-def erfc(spark: SparkSession, x: float) -> float:
-    return _java_double(spark, _ERF, "erfc", x)
-
-
 def _log_size(diameter: str = "est_diameter_mean_m"):
     return log10_or_minus_inf(diameter)
 
@@ -63,24 +59,37 @@ def point_biserial(fact: DataFrame) -> DataFrame:
 
 
 def _exact_u_sf(n1: int, n2: int, u: float) -> float:
-    """P(U >= u) under the null, from the exact distribution of U.
+    """P(U >= u) under the null, from whole-number counts of the opposite tail.
 
-    The counts of U are the coefficients of the Gaussian binomial
-    [n1 + n2 choose m]_q with m = min(n1, n2), built by polynomial products.
+    Orders with U <= k are partitions of at most k into m parts of at most n
+    each, for m the smaller group.  Their generating function is a product
+    of few terms over ``(1 - q) (1 - q) (1 - q**2) ... (1 - q**m)``, whose
+    series is a polynomial on every residue of a common period, so the work
+    depends on m alone.
     """
     m, n = min(n1, n2), max(n1, n2)
-    coeffs = np.zeros(m * n + 1)
-    coeffs[0] = 1.0
+    k = math.floor(n1 * n2 - u + 1e-9)
+    if k < 0:
+        return 0.0
+    period = math.lcm(*range(1, m + 1))
+    table = [1]
+    for part in (1, *range(1, m + 1)):  # (1 - q**period) / (1 - q**part) is a sum of period / part powers
+        longer = [0] * (len(table) + period - part)
+        for shift in range(0, period, part):
+            for i, c in enumerate(table):
+                longer[i + shift] += c
+        table = longer
+
+    def partitions(total: int) -> int:
+        found = range(total % period, min(total, len(table) - 1) + 1, period)
+        return sum(table[i] * math.comb((total - i) // period + m, m) for i in found)
+
+    terms = {0: 1}
     for i in range(1, m + 1):
-        # multiply by (1 - q^(n + i)) then divide by (1 - q^i)
-        shifted = np.zeros_like(coeffs)
-        shifted[n + i:] = coeffs[: len(coeffs) - (n + i)]
-        coeffs = coeffs - shifted
-        for r in range(i):
-            coeffs[r::i] = np.cumsum(coeffs[r::i])
-    total = coeffs.sum()
-    k = int(math.ceil(u - 1e-9))
-    return float(coeffs[k:].sum() / total) if k <= m * n else 0.0
+        for power, c in list(terms.items()):
+            terms[power + n + i] = terms.get(power + n + i, 0) - c
+    below = sum(c * partitions(k - power) for power, c in terms.items() if power <= k)
+    return below / math.comb(n + m, m)
 
 
 def mann_whitney_u(fact: DataFrame) -> DataFrame:
@@ -124,6 +133,8 @@ def mann_whitney_u(fact: DataFrame) -> DataFrame:
             if var > 0:
                 z = (abs(u - n1 * n2 / 2.0) - 0.5) / math.sqrt(var)
                 p = min(1.0, math.erfc(z / math.sqrt(2.0)))
+            else:  # all sizes are equal
+                p = 1.0
     return spark.createDataFrame(
         [(n1, n2, u, z, p)], "n_hazardous bigint, n_safe bigint, u double, z double, p_value double"
     )

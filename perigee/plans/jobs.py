@@ -291,6 +291,9 @@ def run_all(
 
         run = ingest.new_run(spark, int(dt.datetime.now().timestamp()), api_base, params)
         ingest.ingest_feed(spark, run, tables.feed_pages(spark, data_dir), transport, data_dir, api_key, params)
+        missing = pending_chunks(spark, data_dir, params).count()
+        if missing:
+            raise RuntimeError(f"{missing} chunks could not be fetched; run again to resume with them")
     stage_feed(spark, data_dir, params)
     land = staged_landing(spark, data_dir, params)
     check_quality(spark, data_dir, land)

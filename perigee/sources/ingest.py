@@ -20,6 +20,7 @@ import json
 import time
 import urllib.error
 import urllib.request
+from functools import reduce
 from typing import Protocol
 
 import pandas as pd
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.config import DEFAULT, Params
-from perigee.functions.columns import redact_keys
+from perigee.functions.columns import API_KEY_REPLACEMENT, redact_keys
 from perigee.operators.ranking import number_rows
 from perigee.sources import ledger, tables
 
@@ -88,8 +89,8 @@ class HttpTransport:
         return requests.select("request_id", "request_url").mapInPandas(fetch, RESPONSE_SCHEMA)
 
 
-def request_url(api_base: str, api_key_column: str = "api_key"):
-    """The feed request URL of a chunk page, with the api key as a parameter."""
+def request_url(api_base: str):
+    """The feed request URL of a chunk page, with a placeholder for the api key."""
     return F.concat(
         F.lit(api_base),
         F.lit("?start_date="),
@@ -98,15 +99,22 @@ def request_url(api_base: str, api_key_column: str = "api_key"):
         F.date_format("end_date", "yyyy-MM-dd"),
         F.lit("&page="),
         F.col("page").cast("string"),
-        F.lit("&api_key="),
-        F.col(api_key_column),
+        F.lit(f"&{API_KEY_REPLACEMENT}"),
     )
 
 
-def _request_rows(todo: DataFrame, api_base: str, api_key: str) -> DataFrame:
-    with_key = todo.withColumn("api_key", F.lit(api_key))
+def _respond(transport: Transport, requests: DataFrame, api_key: str) -> DataFrame:
+    """Ask the transport with the key filled in, and redact what comes back before anything is written."""
+    keyed = requests.withColumn("request_url", F.replace("request_url", F.lit(API_KEY_REPLACEMENT), F.lit(f"api_key={api_key}")))
+    # One slot per task, so that requests go out side by side.
+    slots = requests.sparkSession.sparkContext.defaultParallelism
+    answers = transport.respond(keyed.repartition(slots, "request_id"))
+    return answers.withColumn("error_text", redact_keys("error_text")).withColumn("body", redact_keys("body"))
+
+
+def _request_rows(todo: DataFrame, api_base: str) -> DataFrame:
     rid = F.xxhash64("run_id", "chunk_no", "page", "attempt")
-    return with_key.select(
+    return todo.select(
         rid.alias("request_id"),
         "run_id",
         "chunk_no",
@@ -131,13 +139,14 @@ def ingest_feed(
     """Fetch what the runs still need and append it to the landing tables.
 
     Returns the new ledger rows and the new landed pages.  ``out_root``
-    receives ``fetch_attempts`` and ``feed_pages`` folders (appended to).
+    receives ``fetch_attempts.parquet`` and ``feed_pages.parquet`` folders (appended to).
     """
     plan = ledger.chunks_to_fetch(runs, landed_pages, params.chunk_days).join(
         runs.select("run_id", "api_base"), "run_id"
     )
     bases = [r["api_base"] for r in plan.select("api_base").distinct().collect()]
-    attempts_all = []
+    last_id = int(landed_pages.agg(F.max("page_id")).first()[0] or 0)
+    landed = []
     for base in bases:
         todo = plan.where(F.col("api_base") == base).select(
             "run_id", "chunk_no", "start_date", "end_date", F.lit(0).alias("page"), F.lit(1).alias("attempt")
@@ -145,9 +154,11 @@ def ingest_feed(
         for _ in range(2 * max_attempts):
             if todo.limit(1).count() == 0:
                 break
-            requests = tables.materialize(_request_rows(todo, base, api_key), "requests")
-            responses = tables.materialize(requests.join(transport.respond(requests), "request_id"), "responses")
-            attempts_all.append(responses)
+            requests = tables.materialize(_request_rows(todo, base), "requests")
+            responses = tables.materialize(requests.join(_respond(transport, requests, api_key), "request_id"), "responses")
+            # Each round lands at once, so a stopped run resumes from what is missing.
+            landed.append(_land(responses, out_root, last_id))
+            last_id += landed[-1][1].count()
             ok = responses.where(F.col("http_status") == 200)
             retry = responses.where(F.coalesce(F.col("http_status") != 200, F.lit(True)) & (F.col("attempt") < max_attempts))
             # The first page of a chunk announces how many pages it has.
@@ -168,8 +179,11 @@ def ingest_feed(
                     F.to_date("end_date").alias("end_date"), "page", F.lit(1).alias("attempt"),
                 )
             )
-    last_id = landed_pages.agg(F.max("page_id")).first()[0] or 0
-    return _land(spark, attempts_all, out_root, int(last_id))
+    if not landed:
+        empty = spark.createDataFrame([], "attempt_id bigint, run_id bigint")
+        return empty, spark.createDataFrame([], "page_id bigint, attempt_id bigint")
+    attempts, pages = (reduce(DataFrame.unionByName, frames) for frames in zip(*landed))
+    return attempts, pages
 
 
 def new_run(spark: SparkSession, run_id: int, api_base: str, params: Params = DEFAULT, force: bool = False) -> DataFrame:
@@ -182,13 +196,8 @@ def new_run(spark: SparkSession, run_id: int, api_base: str, params: Params = DE
     )
 
 
-def _land(spark: SparkSession, attempts_all, out_root: str, last_page_id: int) -> tuple[DataFrame, DataFrame]:
-    if not attempts_all:
-        empty_a = spark.createDataFrame([], "attempt_id bigint, run_id bigint")
-        return empty_a, spark.createDataFrame([], "page_id bigint, attempt_id bigint")
-    responses = attempts_all[0]
-    for more in attempts_all[1:]:
-        responses = responses.unionByName(more)
+def _land(responses: DataFrame, out_root: str, last_page_id: int) -> tuple[DataFrame, DataFrame]:
+    """Append one round of responses to the landing tables."""
     attempts = responses.select(
         F.col("request_id").alias("attempt_id"),
         "run_id",
@@ -197,8 +206,8 @@ def _land(spark: SparkSession, attempts_all, out_root: str, last_page_id: int) -
         "page",
         "requested_at",
         "http_status",
-        redact_keys("error_text").alias("error_text"),
-        redact_keys("request_url").alias("request_url"),
+        "error_text",
+        "request_url",
         "elapsed_ms",
     )
     landed = responses.where(F.col("http_status") == 200)
@@ -212,8 +221,8 @@ def _land(spark: SparkSession, attempts_all, out_root: str, last_page_id: int) -
         "page",
         "page_count",
         "fetched_at",
-        redact_keys("body").alias("body"),
+        "body",
     )
-    attempts.write.mode("append").parquet(f"{out_root}/fetch_attempts")
-    pages.write.mode("append").parquet(f"{out_root}/feed_pages")
+    attempts.write.mode("append").parquet(f"{out_root}/fetch_attempts.parquet")
+    pages.write.mode("append").parquet(f"{out_root}/feed_pages.parquet")
     return attempts, pages

@@ -1,4 +1,4 @@
-"""Marts, risk scores, statistics and rules on a four-approach star schema."""
+"""Marts, risk scores, statistics and rules on a five-approach star schema."""
 
 import datetime as dt
 import math
@@ -10,10 +10,11 @@ from perigee.config import Window
 from perigee.operators import anomaly, marts, reports, risk, star, stats
 
 FACT_ROWS = [
-    (0, "A", 20240101, 30.0, False, 5_000_000.0, 12.0, 40_000.0),
-    (1, "B", 20240101, 200.0, True, 800_000.0, 2.0, 90_000.0),
-    (2, "C", 20240102, 1500.0, True, 300_000.0, 0.8, 130_000.0),
-    (3, "A", 20240102, 30.0, False, 6_000_000.0, 15.0, 38_000.0),
+    (0, "P", 20240101, 45.0, False, 9_000_000.0, 23.4, 21_000.0),
+    (1, "Q", 20240101, 160.0, True, 1_250_000.0, 3.2, 64_000.0),
+    (2, "R", 20240102, 1240.0, True, 350_000.0, 0.9, 111_000.0),
+    (3, "P", 20240102, 45.0, False, 7_700_000.0, 20.1, 23_500.0),
+    (4, "S", 20240102, 410.0, False, 2_000_000.0, 5.2, 52_500.0),
 ]
 
 
@@ -30,7 +31,7 @@ def fact(spark):
 
 @pytest.fixture()
 def named(spark, fact):
-    objects = spark.createDataFrame([("A", "(A)"), ("B", "(B)"), ("C", "(C)")], "neo_id string, name string")
+    objects = spark.createDataFrame([(x, f"({x})") for x in "PQRS"], "neo_id string, name string")
     return star.fact_with_name(fact, objects)
 
 
@@ -42,19 +43,20 @@ def dated(spark, fact):
 def test_daily_mart(dated):
     got = sorted(tuple(r) for r in marts.mart_daily_neo(dated).collect())
     assert got == [
-        (dt.date(2024, 1, 1), 20240101, 2, 2, 115.0, 115.0, 1, 50.0, 800000.0, 90000.0),
-        (dt.date(2024, 1, 2), 20240102, 2, 2, 765.0, 765.0, 1, 50.0, 300000.0, 130000.0),
+        (dt.date(2024, 1, 1), 20240101, 2, 2, 102.5, 102.5, 1, 50.0, 1250000.0, 64000.0),
+        (dt.date(2024, 1, 2), 20240102, 3, 3, 565.0, 410.0, 1, 33.33, 350000.0, 111000.0),
     ]
 
 
 def test_hazard_summary_size_distribution_and_monthly(fact, dated):
     assert sorted(tuple(r) for r in marts.mart_hazard_summary(fact).collect()) == [
-        ("1. <50 m", 2, 0, 0.0, 13.5, 39000.0),
-        ("3. 140-300 m", 1, 1, 100.0, 2.0, 90000.0),
-        ("5. >1000 m", 1, 1, 100.0, 0.8, 130000.0),
+        ("1. <50 m", 2, 0, 0.0, 21.75, 22250.0),
+        ("3. 140-300 m", 1, 1, 100.0, 3.2, 64000.0),
+        ("4. 300-1000 m", 1, 0, 0.0, 5.2, 52500.0),
+        ("5. >1000 m", 1, 1, 100.0, 0.9, 111000.0),
     ]
-    assert sorted(tuple(r) for r in marts.mart_size_distribution(fact).collect()) == [(0, 2, 0), (200, 1, 1), (1000, 1, 1)]
-    assert [tuple(r) for r in marts.mart_monthly_neo(dated).collect()] == [(2024, 1, "January", 4, 2, 50.0, 440.0)]
+    assert sorted(tuple(r) for r in marts.mart_size_distribution(fact).collect()) == [(0, 2, 0), (150, 1, 1), (400, 1, 0), (1000, 1, 1)]
+    assert [tuple(r) for r in marts.mart_monthly_neo(dated).collect()] == [(2024, 1, "January", 5, 2, 40.0, 380.0)]
 
 
 def test_size_band_edges(spark):
@@ -65,16 +67,16 @@ def test_size_band_edges(spark):
 
 def test_risk_scores(named):
     scores = {r["approach_id"]: r["risk_score"] for r in risk.score_risk(named).collect()}
-    assert scores == {0: 3.08, 1: 62.36, 2: 100.0, 3: 0.0}
+    assert scores == {0: 0.0, 1: 54.23, 2: 100.0, 3: 2.09, 4: 48.41}
     top = [r["approach_id"] for r in risk.risk_ranking(risk.score_risk(named), 2).collect()]
     assert top == [2, 1]
 
 
 def test_minmax_values(spark):
-    df = spark.createDataFrame([(0.0,), (5.0,), (10.0,)], "x double")
-    assert [r[0] for r in df.select(risk.minmax_scale(F.col("x"), 0.0, 10.0)).collect()] == [0.0, 0.5, 1.0]
-    const = spark.createDataFrame([(3.0,), (3.0,), (3.0,)], "x double")
-    assert [r[0] for r in const.select(risk.minmax_scale(F.col("x"), 3.0, 3.0)).collect()] == [0.0, 0.0, 0.0]
+    df = spark.createDataFrame([(2.0,), (4.0,), (12.0,)], "x double")
+    assert [r[0] for r in df.select(risk.minmax_scale(F.col("x"), 2.0, 12.0)).collect()] == [0.0, 0.2, 1.0]
+    const = spark.createDataFrame([(7.0,), (7.0,)], "x double")
+    assert [r[0] for r in const.select(risk.minmax_scale(F.col("x"), 7.0, 7.0)).collect()] == [0.0, 0.0]
     assert [r[0] for r in df.select(risk.minmax_scale(F.col("x"), float("-inf"), 10.0)).collect()] == [0.0] * 3
 
 
@@ -85,15 +87,14 @@ def test_zero_diameter_zeroes_size_factor(spark, named):
 
 def test_point_biserial(fact):
     row = stats.point_biserial(fact).first()
-    assert round(row["r"], 4) == 0.8978
-    assert row["p_value"] == pytest.approx(1 - row["r"], abs=1e-9)
-    assert row["p_value"] == pytest.approx(0.102194, abs=1e-6)
+    assert row["r"] == pytest.approx(0.593168, abs=1e-6)
+    assert row["p_value"] == pytest.approx(0.291738, abs=1e-6)
 
 
 def test_mann_whitney_with_ties_uses_normal_approximation(fact):
     row = stats.mann_whitney_u(fact).first()
-    assert row["u"] == 4.0
-    assert row["p_value"] == pytest.approx(0.220671, abs=1e-6)
+    assert row["u"] == 5.0
+    assert row["p_value"] == pytest.approx(0.374259, abs=1e-6)
 
 
 def test_mann_whitney_exact_small_sample(spark):
@@ -127,20 +128,20 @@ def test_statistics_without_hazardous_rows(spark):
 
 def test_group_log_median_uses_geometric_middle(fact):
     med = {r["is_potentially_hazardous"]: (r["n"], r["median_m"]) for r in stats.group_log_median(fact).collect()}
-    assert med == {True: (2, 547.7), False: (2, 30.0)}
+    assert med == {True: (2, 445.4), False: (3, 45.0)}
 
 
 def test_hazard_stats_four_rows(fact):
     rows = stats.hazard_stats(fact).collect()
     assert [r["method"] for r in rows] == [m for m, _ in stats.HAZARD_STAT_METHODS]
-    assert rows[0]["statistic"] == 0.8978
+    assert rows[0]["statistic"] == 0.5932
     assert rows[2]["p_value"] is None
 
 
 def test_rules(spark):
     df = spark.createDataFrame(
-        [(1, 100.0, 10.0, 50_000.0), (2, 2000.0, 10.0, 50_000.0), (3, 50.0, 0.5, 50_000.0), (4, 50.0, 10.0, 200_000.0),
-         (5, 1000.0, 10.0, 50_000.0)],
+        [(1, 640.0, 4.0, 88_000.0), (2, 1000.5, 31.0, 12_000.0), (3, 75.0, 0.99, 9_000.0), (4, 90.0, 2.5, 120_000.5),
+         (5, 1000.0, 1.0, 120_000.0)],
         "approach_id bigint, est_diameter_mean_m double, miss_distance_lunar double, relative_velocity_kmh double",
     )
     got = {r["approach_id"]: r["rules"] for r in anomaly.anomaly_rules(df).collect()}
@@ -151,7 +152,7 @@ def test_rules(spark):
 
 def test_rules_on_fixture(named):
     got = {r["approach_id"]: r["rules"] for r in anomaly.anomaly_rules(named).collect()}
-    assert got == {0: "", 1: "", 2: "very_large,very_close,very_fast", 3: ""}
+    assert got == {0: "", 1: "", 2: "very_large,very_close", 3: "", 4: ""}
 
 
 def test_moving_average_counts_empty_days(spark):
@@ -168,25 +169,53 @@ def test_moving_average_counts_empty_days(spark):
 def test_month_over_month(fact):
     rows = reports.month_over_month(fact, Window(dt.date(2024, 1, 1), dt.date(2024, 3, 1))).collect()
     assert [(r["month"], r["approaches"], r["prev_approaches"], r["mom_pct"]) for r in rows] == [
-        (1, 4, None, None),
-        (2, 0, 4, -100.0),
+        (1, 5, None, None),
+        (2, 0, 5, -100.0),
     ]
 
 
 def test_leaders_and_share_of_total(spark, named, fact):
     scored = risk.score_risk(named)
     row = reports.leaders(named, scored).first()
-    assert (row["closest_name"], row["closest_lunar"], row["riskiest_name"], row["max_risk_score"]) == ("(C)", 0.8, "(C)", 100.0)
+    assert (row["closest_name"], row["closest_lunar"], row["riskiest_name"], row["max_risk_score"]) == ("(R)", 0.9, "(R)", 100.0)
     shares = {r["size_band"]: tuple(r)[1:] for r in reports.hazard_share_of_total(marts.mart_hazard_summary(fact)).collect()}
-    assert shares["3. 140-300 m"] == (100.0, 50.0, 50.0)
+    assert shares["3. 140-300 m"] == (100.0, 40.0, 50.0)
     assert math.isclose(sum(v[2] for v in shares.values()), 100.0)
 
 
 def test_risk_bands(named):
     scored = risk.score_risk(named)
     bands = {r["approach_id"]: r["band_sort"] for r in risk.risk_band(scored).collect()}
-    assert bands == {0: 1, 1: 3, 2: 4, 3: 1}
+    assert bands == {0: 1, 1: 3, 2: 4, 3: 1, 4: 2}
     labels = {r["band_sort"]: r["band_label"] for r in risk.risk_band(scored).collect()}
     assert len(set(labels.values())) == len(labels)
     counts = {r["band_sort"]: (r["approaches"], r["hazardous_count"]) for r in risk.risk_band_counts(scored).collect()}
-    assert counts == {1: (2, 0), 3: (1, 1), 4: (1, 1)}
+    assert counts == {1: (2, 0), 2: (1, 0), 3: (1, 1), 4: (1, 1)}
+
+
+def test_equal_scores_are_never_outliers(spark):
+    scores = spark.createDataFrame([(i, 0.1 + 0.2) for i in range(162)], "approach_id bigint, anomaly_score double")
+    assert anomaly.contamination_outliers(scores).where("iso_outlier").count() == 0
+
+
+def test_exact_tail_of_separated_groups():
+    assert stats._exact_u_sf(8, 1000, 8000) == pytest.approx(1 / math.comb(1008, 8), rel=1e-12)
+    assert stats._exact_u_sf(2, 2, 4) == pytest.approx(1 / 6)
+
+
+def test_equal_sizes_give_no_evidence(spark):
+    rows = spark.createDataFrame([(5.0, i % 2 == 0) for i in range(30)], "est_diameter_mean_m double, is_potentially_hazardous boolean")
+    assert stats.mann_whitney_u(rows).first()["p_value"] == 1.0
+
+
+def test_object_dimension(spark):
+    staged = spark.createDataFrame(
+        [("7", "Beta", 18.5, 10.0, 30.0, 20.0, False, True, None), ("7", "BETA", 19.0, 12.0, 28.0, 20.5, True, False, "u"),
+         ("8", None, None, None, None, None, False, False, None)],
+        "neo_id string, name string, absolute_magnitude_h double, est_diameter_min_m double, est_diameter_max_m double,"
+        " est_diameter_mean_m double, is_sentry_object boolean, is_potentially_hazardous boolean, nasa_jpl_url string",
+    )
+    found = {r["neo_id"]: r for r in star.dim_neo(staged).collect()}
+    assert (found["7"]["name"], found["7"]["absolute_magnitude_h"], found["7"]["est_diameter_max_m"]) == ("BETA", 19.0, 30.0)
+    assert found["7"]["is_sentry_object"] and found["7"]["is_potentially_hazardous"] and found["7"]["approach_count"] == 2
+    assert found["8"]["name"] is None
