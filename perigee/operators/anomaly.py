@@ -74,13 +74,14 @@ def _raw_features() -> list[Column]:
     return [_finite(f1), _finite(f2), _finite(f3)]
 
 
-def standardize_features(named: DataFrame) -> DataFrame:
+def standardize_features(named: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Z-scores with population deviation over rows where a feature is finite.
 
     A constant feature gives 0; a non-finite one gives NULL for that row.
     The means and deviations are one aggregate, inlined as literals.
+    ``keep`` names further columns to pass through.
     """
-    raw = named.select("approach_id", *[c.alias(f"f{i}") for i, c in enumerate(_raw_features())])
+    raw = named.select("approach_id", *keep, *[c.alias(f"f{i}") for i, c in enumerate(_raw_features())])
     aggs = []
     for i in range(3):
         aggs += [F.avg(f"f{i}").alias(f"m{i}"), F.stddev_pop(f"f{i}").alias(f"s{i}")]
@@ -96,7 +97,7 @@ def standardize_features(named: DataFrame) -> DataFrame:
         else:
             z = (f - F.lit(m)) / F.lit(s)
         outs.append(z.alias(name))
-    return raw.select("approach_id", *outs)
+    return raw.select("approach_id", *keep, *outs)
 
 
 def average_path(m: np.ndarray | float) -> np.ndarray:

@@ -52,6 +52,24 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str = "row
     return numbered.withColumn(id_col, F.col("_start") + offset + 1).drop("_mid", "_part", "_start")
 
 
+def running_counts(counts: DataFrame, order: Sequence[str], count: str) -> DataFrame:
+    """Add ``_first`` and ``_last``: the 0-based positions a row's ``count`` items take in ``order``.
+
+    Rows of ``counts`` stand for that many equal items, so a value that
+    fills most of a table is still one row here.
+    """
+    ordered = materialize(counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "counted")
+    # One row per partition, as in number_rows.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy("_part").agg(F.sum(count).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")
+    )
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ordered.withColumn("_upto", F.sum(count).over(within)).join(F.broadcast(starts), "_part")
+    last = F.col("_start") + F.col("_upto") - 1
+    return placed.withColumn("_last", last).withColumn("_first", last - F.col(count) + 1).drop("_part", "_start", "_upto")
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -66,35 +84,32 @@ def exact_quantiles(
     count).  NULL values are ignored.  Returns one row per group and p with
     columns ``group_cols..., p, n, quantile``.
 
-    Only the rows at the wanted positions are ever picked out, by a join on
-    the global position; no group's values are gathered into one task.
+    Equal values are counted before anything is sorted, so neither a large
+    group nor a frequent value is gathered into one task.
     """
     groups = list(group_cols)
     rows = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ranked = number_rows(rows, [*groups, "_v"], "_pos")
-    stats = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("_first"))
-    wanted = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
-    targets = stats.select(*groups, "n", "_first", wanted)
-    at = F.col("p") * (F.col("n") - 1)
-    targets = targets.select(
-        *groups,
-        "p",
-        "n",
-        (at - F.floor(at)).alias("_frac"),
-        (F.col("_first") + F.floor(at)).cast("long").alias("_lo"),
-        (F.col("_first") + F.ceil(at)).cast("long").alias("_hi"),
-    )
-    picks = targets.select(
-        *groups, "p", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")
+    counts = rows.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    placed = running_counts(counts, [*groups, "_v"], "_c")
+    sizes = placed.groupBy(*groups).agg(F.sum("_c").alias("n"), F.min("_first").alias("_start"))
+    # Without groups the sizes are a single row.
+    placed = placed.join(sizes, groups) if groups else placed.join(F.broadcast(sizes), F.lit(True))
+
+    def at(position: Column) -> Column:
+        place = F.col("_start") + position.cast("long")
+        return F.max(F.when((F.col("_first") <= place) & (place <= F.col("_last")), F.col("_v")))
+
+    spots = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    picked = placed.groupBy(*groups, "n").agg(
+        *[at(F.floor(s)).alias(f"_lo{i}") for i, s in enumerate(spots)], *[at(F.ceil(s)).alias(f"_hi{i}") for i, s in enumerate(spots)]
     )
-    # The targets hold two positions per group and p; the join filters the
-    # ranked rows where they lie, and the optimizer broadcasts the small side.
-    picked = ranked.select("_pos", "_v").join(picks, "_pos")
-    lo_hi = picked.groupBy(*groups, "p").agg(F.min("_v").alias("_vlo"), F.max("_v").alias("_vhi"))
-    out = targets.join(lo_hi, [*groups, "p"], "inner") if groups else targets.join(lo_hi, ["p"], "inner")
-    # Weighted form: exact for the median's middle pair and safe with -inf.
-    quantile = (1.0 - F.col("_frac")) * F.col("_vlo") + F.col("_frac") * F.col("_vhi")
-    return out.select(*groups, "p", "n", F.when((F.col("_frac") == 0) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo")).otherwise(quantile).alias("quantile"))
+    found = []
+    for i, (p, spot) in enumerate(zip(probs, spots)):
+        lo, hi, part = F.col(f"_lo{i}"), F.col(f"_hi{i}"), spot - F.floor(spot)
+        # Weighted form: exact for the median's middle pair and safe with -inf.
+        between = F.when((part == 0) | (lo == hi), lo).otherwise((1.0 - part) * lo + part * hi)
+        found.append(F.struct(F.lit(float(p)).alias("p"), between.alias("quantile")))
+    return picked.select(*groups, "n", F.explode(F.array(*found)).alias("_q")).select(*groups, "_q.p", "n", "_q.quantile")
 
 
 def exact_median(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> DataFrame:

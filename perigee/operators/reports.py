@@ -23,9 +23,13 @@ def chart_scatter_points(risk: DataFrame) -> DataFrame:
     )
 
 
-def chart_daily_approaches(daily: DataFrame) -> DataFrame:
+def chart_daily_approaches(fact_dated: DataFrame) -> DataFrame:
     """Daily counts and hazardous counts in date order, for the daily chart."""
-    return daily.select("date", "approaches", "hazardous_count").orderBy("date")
+    daily = fact_dated.groupBy("date").agg(
+        F.count(F.lit(1)).cast("long").alias("approaches"),
+        F.count_if("is_potentially_hazardous").cast("long").alias("hazardous_count"),
+    )
+    return daily.orderBy("date")
 
 
 def chart_hazard_by_size(summary: DataFrame) -> DataFrame:

@@ -109,8 +109,7 @@ def risk_summary(risk: DataFrame) -> DataFrame:
     return counts.join(median, "_k", "left").select("scored", "max_risk", "median_risk")
 
 
-def risk_band(risk: DataFrame, cuts: tuple[float, float, float] = DEFAULT.risk_band_cuts) -> DataFrame:
-    """Band of each score: 1 below the first cut, up to 4 from the last."""
+def _banded(risk: DataFrame, cuts: tuple[float, float, float], *columns: str) -> DataFrame:
     a, b, c = cuts
     s = F.col("risk_score")
     sort = F.when(s < a, 1).when(s < b, 2).when(s < c, 3).when(s.isNotNull(), 4)
@@ -120,16 +119,19 @@ def risk_band(risk: DataFrame, cuts: tuple[float, float, float] = DEFAULT.risk_b
         F.lit(3), F.lit(f"elevated ({b:g}-{c:g})"),
         F.lit(4), F.lit(f"high (>={c:g})"),
     )
-    return risk.select("approach_id", "risk_score", sort.cast("int").alias("band_sort")).withColumn(
-        "band_label", labels[F.col("band_sort")]
-    )
+    return risk.select(*columns, sort.cast("int").alias("band_sort")).withColumn("band_label", labels[F.col("band_sort")])
+
+
+def risk_band(risk: DataFrame, cuts: tuple[float, float, float] = DEFAULT.risk_band_cuts) -> DataFrame:
+    """Band of each score: 1 below the first cut, up to 4 from the last."""
+    return _banded(risk, cuts, "approach_id", "risk_score")
 
 
 def risk_band_counts(risk: DataFrame, cuts: tuple[float, float, float] = DEFAULT.risk_band_cuts) -> DataFrame:
     """Approaches and hazardous approaches per risk band."""
-    banded = risk_band(risk, cuts).join(risk.select("approach_id", "is_potentially_hazardous"), "approach_id")
     return (
-        banded.where(F.col("band_sort").isNotNull())
+        _banded(risk, cuts, "is_potentially_hazardous")
+        .where(F.col("band_sort").isNotNull())
         .groupBy("band_sort", "band_label")
         .agg(
             F.count(F.lit(1)).cast("long").alias("approaches"),

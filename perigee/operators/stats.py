@@ -3,7 +3,7 @@
 Every test aggregates the approach table down to a handful of numbers with
 Spark; only those numbers reach the driver, where the p-values are computed
 (the regularized incomplete beta comes from Commons Math, which Spark
-bundles, through ``reflect``; erfc is Python's).
+bundles, through ``reflect``).
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.functions.columns import log10_or_minus_inf, round_even
-from perigee.operators.ranking import exact_quantiles, number_rows
+from perigee.operators.ranking import exact_quantiles, running_counts
 
 _BETA = "org.apache.commons.math3.special.Beta"
-_ERF = "org.apache.commons.math3.special.Erf"
 
 
 def _java_double(spark: SparkSession, cls: str, method: str, *args: float) -> float:
@@ -95,10 +94,8 @@ def _exact_u_sf(n1: int, n2: int, u: float) -> float:
 def mann_whitney_u(fact: DataFrame) -> DataFrame:
     """U of log size for hazardous against safe approaches, two-sided p.
 
-    Midranks come from global positions: every row is numbered in order of
-    x by a range-partitioned sort, and a value's tie group spans positions
-    min..max, so its midrank is their mean.  Summing midranks per value and
-    group is an ordinary aggregate with map-side combining.
+    Rows are counted per value first; a value's rows span a run of
+    positions, and their midrank is the mean of its ends.
     """
     spark = fact.sparkSession
     x = _log_size()
@@ -111,15 +108,12 @@ def mann_whitney_u(fact: DataFrame) -> DataFrame:
     n1, n2 = int(head["n1"]), int(head["n2"])
     u = z = p = None
     if n1 > 0 and n2 > 0 and head["bad"] == 0:
-        ranked = number_rows(rows, ["x"], "pos")
-        ties = ranked.groupBy("x").agg(
-            F.count(F.lit(1)).cast("double").alias("t"),
-            F.count_if("h").cast("double").alias("th"),
-            F.min("pos").cast("double").alias("lo"),
-            F.max("pos").cast("double").alias("hi"),
+        sizes = rows.groupBy("x").agg(F.count(F.lit(1)).alias("t"), F.count_if("h").cast("double").alias("th"))
+        ties = running_counts(sizes, ["x"], "t").select(
+            F.col("t").cast("double"), "th", (F.col("_first") + F.col("_last") + 2.0).alias("ends")
         )
         agg = ties.agg(
-            F.sum(F.col("th") * (F.col("lo") + F.col("hi")) / 2.0).alias("r1"),
+            F.sum(F.col("th") * F.col("ends") / 2.0).alias("r1"),
             F.sum(F.col("t") * F.col("t") * F.col("t") - F.col("t")).alias("tie"),
             F.max("t").alias("tmax"),
         ).first()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.config import DEFAULT, Params
-from perigee.operators import anomaly, marts, quality, risk, staging, star, stats
+from perigee.operators import anomaly, hazard_model as model, history, marts, quality, risk, staging, star, stats, weight_sweep
 from perigee.operators.staging import STAGED_COLUMNS
 from perigee.plans import sinks
 from perigee.plans.landing import Landing
@@ -114,6 +114,11 @@ def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_table(rejects, _root(spark), "cleaning_rejects")
 
 
+def approach_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of each approach's measures, written to its own table."""
+    return sinks.write_table(history.approach_history(Landing(spark, data_dir).filtered), _root(spark), "approach_history")
+
+
 DEFAULT_MERGE_CUTOFF = "2024-07-01 12:00:00"
 
 
@@ -198,6 +203,18 @@ def score_risk(spark: SparkSession, data_dir: str, land: Landing | None = None)
     return risk.risk_summary(scored)
 
 
+def risk_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which approaches stay in the top of the risk ranking under other weights."""
+    land = Landing(spark, data_dir)
+    return weight_sweep.risk_weight_sweep(land.risk, land.params.ranking_length)
+
+
+def hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hazard flag modelled from size, miss distance and speed together."""
+    features = anomaly.standardize_features(Landing(spark, data_dir).named, ("is_potentially_hazardous",))
+    return model.hazard_model(tables.materialize(features, "model-features"))
+
+
 def hazard_stats(spark: SparkSession, data_dir: str, land: Landing | None = None) -> DataFrame:
     """Write the four size-versus-hazard statistics."""
     land = land or Landing(spark, data_dir)

@@ -342,7 +342,7 @@ def chart_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_daily_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.chart_daily_approaches(marts.mart_daily_neo(Landing(spark, data_dir).rows_dated))
+    return reports.chart_daily_approaches(Landing(spark, data_dir).rows_dated)
 
 
 def chart_hazard_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
