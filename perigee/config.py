@@ -41,6 +41,8 @@ class Params:
     ranking_length: int = 100
     contamination: float = 0.02
     n_trees: int = 200
+    # Rows each tree of the forest is grown on.
+    tree_sample: int = 256
     forest_seed: int = 7
     csv_row_limit: int = 1_000_000
     risk_band_cuts: tuple[float, float, float] = (25.0, 50.0, 75.0)

@@ -82,11 +82,13 @@ def stable_avg(x: Column | str) -> Column:
     """Mean whose value does not depend on summation order.
 
     The sum is exact in decimal(38, 12), so partitioning cannot change the
-    last bits of the mean and hence its rounding.
+    last bits of the mean and hence its rounding.  A group holding a value
+    too large for that gets the plain mean.
     """
     c = col_or_name(x)
-    total = F.sum(c.cast("decimal(38,12)")).cast("double")
-    return total / F.count(c)
+    exact = c.try_cast("decimal(38,12)")
+    total = F.when(F.count(exact) == F.count(c), F.try_sum(exact)).cast("double")
+    return F.coalesce(total / F.nullif(F.count(c), F.lit(0)), F.avg(c))
 
 
 def share_pct(flag: Column | str, digits: int = 2) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from perigee.config import DEFAULT
 from perigee.operators.ranking import exact_quantiles
-from perigee.sources.tables import spread_small_scan
+from perigee.sources.tables import spread_rows
 
 RULES = (
     ("very_large", "est_diameter_mean_m", ">", 1000.0),
@@ -34,7 +34,6 @@ RULES = (
 )
 
 FEATURES = ("z_log_diameter", "z_log_miss_lunar", "z_velocity")
-MAX_SAMPLE = 256
 _EULER = 0.5772156649
 
 
@@ -219,35 +218,34 @@ def smallest_hashes(df: DataFrame, h: str, k: int, n: int) -> DataFrame:
 
 
 def forest_samples(
-    features: DataFrame, n_trees: int = DEFAULT.n_trees, seed: int = DEFAULT.forest_seed
+    features: DataFrame,
+    n_trees: int = DEFAULT.n_trees,
+    seed: int = DEFAULT.forest_seed,
+    tree_sample: int = DEFAULT.tree_sample,
 ) -> tuple[DataFrame, int]:
     """Rows of each tree's sample: columns ``tree``, approach_id and features.
 
-    Each tree gets psi = min(256, n) rows drawn uniformly without
+    Each tree gets psi = min(tree_sample, n) rows drawn uniformly without
     replacement.  A pool of the n_trees * psi rows with the smallest seeded
     hash of their id is taken as a top-k (each partition keeps only its own
-    best rows).  When the data holds at least that many rows, the pool is
-    dealt out in hash order into disjoint samples; otherwise every tree
-    draws its own psi rows from the pool by a second hash of (seed, tree,
-    id).  Either way the pool, and so this step, is bounded by
-    n_trees * 256 rows whatever the data size.
+    best rows), shuffled by a hash and dealt out to as many trees as it can
+    fill; then it is shuffled anew for the next trees, until all have their
+    rows.  The pool, and so this step, is bounded by n_trees * tree_sample
+    rows whatever the data size.
     """
     usable = features.where(" AND ".join(f"{f} IS NOT NULL" for f in FEATURES))
     n = usable.count()
-    psi = min(MAX_SAMPLE, n)
-    size = n_trees * psi
+    psi = min(tree_sample, n)
+    size = min(n_trees * psi, n)
     hashed = usable.withColumn("_h", F.xxhash64(F.lit(seed), "approach_id"))
-    pool = smallest_hashes(hashed, "_h", size, n).orderBy("_h", "approach_id").limit(size)
-    if n >= size:
-        # The pool is bounded, so one ordered window over it is cheap.
-        dealt = pool.withColumn("_r", F.row_number().over(Window.orderBy("_h", "approach_id")) - 1)
-        samples = dealt.withColumn("tree", (F.col("_r") % n_trees).cast("int")).drop("_r", "_h")
-        return samples, psi
-    per_tree = pool.drop("_h").select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-    draw = F.row_number().over(
-        Window.partitionBy("tree").orderBy(F.xxhash64(F.lit(seed), "tree", "approach_id"), "approach_id")
-    )
-    return per_tree.withColumn("_d", draw).where(F.col("_d") <= psi).drop("_d"), psi
+    pool = smallest_hashes(hashed, "_h", size, n).orderBy("_h", "approach_id").limit(size).drop("_h")
+    per_deal = max(size // psi, 1) if psi else 1
+    deals = pool.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(-(-n_trees // per_deal) - 1))))
+    shuffled = Window.partitionBy("_deal").orderBy(F.xxhash64(F.lit(seed), "_deal", "approach_id"), "approach_id")
+    place = F.floor((F.row_number().over(shuffled) - 1) / max(psi, 1)).cast("int")
+    dealt = deals.withColumn("_place", place).where(F.col("_place") < per_deal)
+    samples = dealt.withColumn("tree", F.col("_deal") * per_deal + F.col("_place")).drop("_deal", "_place")
+    return samples.where(F.col("tree") < n_trees), psi
 
 
 def isolation_forest_fit(
@@ -288,7 +286,7 @@ def isolation_forest_score(
             out[ok] = Forest(**shipped.value).score(x[ok])
         return pd.Series(out)
 
-    rows = spread_small_scan(features, "approach_id")
+    rows = spread_rows(features, "approach_id")
     scored = rows.withColumn("_s", score(*[F.col(f) for f in FEATURES]))
     return scored.select("approach_id", F.when(~F.isnan("_s"), F.col("_s")).alias("anomaly_score"))
 

@@ -7,6 +7,8 @@ is well defined without relying on row order, which Spark does not keep.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,12 @@ FLAT_COLUMNS = ["page_id", "fetched_at", "day_pos", "listing_pos", "approach_pos
 _TEXT_COLUMNS = ["neo_id", "neo_reference_id", "name", "nasa_jpl_url", "approach_datetime", "orbiting_body"]
 
 
-def flatten_pages(parsed: DataFrame) -> DataFrame:
+def flatten_pages(parsed: DataFrame, page_columns: Sequence[str] = ()) -> DataFrame:
     """Unnest readable parsed pages into one typed row per approach entry.
 
+    With ``page_columns``, rows carry these columns of their page too, and a
+    page, day or listing without entries keeps one row with NULL positions.
+
     A listing with a missing, null or empty approach list gives one row at
     approach position 0 with the approach fields NULL.  Repeated landings of
     a page give repeated rows; see :func:`distinct_positions`.
@@ -55,15 +60,15 @@ def flatten_pages(parsed: DataFrame) -> DataFrame:
     # explode makes the optimizer add a "non-empty" filter on its input and
     # push it below the page spread, which would parse every body twice.
     # Unreadable pages have no day map and yield no rows.
-    days = parsed.select(
-        "page_id", "fetched_at", F.posexplode_outer("days").alias("day_pos", "day_key", "listings")
-    ).where(F.col("day_pos").isNotNull())
-    listings = days.select(
-        "page_id", "fetched_at", "day_pos", "day_key", F.posexplode_outer("listings").alias("listing_pos", "l")
-    ).where(F.col("listing_pos").isNotNull())
+    page = ["page_id", "fetched_at", *page_columns]
+    days = parsed.select(*page, F.posexplode_outer("days").alias("day_pos", "day_key", "listings"))
+    if not page_columns:
+        days = days.where(F.col("day_pos").isNotNull())
+    listings = days.select(*page, "day_pos", "day_key", F.posexplode_outer("listings").alias("listing_pos", "l"))
+    if not page_columns:
+        listings = listings.where(F.col("listing_pos").isNotNull())
     approaches = listings.select(
-        "page_id",
-        "fetched_at",
+        *page,
         "day_pos",
         "day_key",
         "listing_pos",
@@ -75,8 +80,7 @@ def flatten_pages(parsed: DataFrame) -> DataFrame:
     hi = finite_double(meters["estimated_diameter_max"])
     raw_date = F.col("a.close_approach_date")
     out = approaches.select(
-        "page_id",
-        "fetched_at",
+        *page,
         "day_pos",
         "listing_pos",
         F.coalesce("approach_pos", F.lit(0)).alias("approach_pos"),
@@ -100,7 +104,7 @@ def flatten_pages(parsed: DataFrame) -> DataFrame:
         F.col("a.orbiting_body").alias("orbiting_body"),
     )
     # Api keys never leave the parse: every stored text value is redacted.
-    return out.select(*[redact_keys(c).alias(c) if c in _TEXT_COLUMNS else F.col(c) for c in FLAT_COLUMNS])
+    return out.select(*[redact_keys(c).alias(c) if c in _TEXT_COLUMNS else F.col(c) for c in [*FLAT_COLUMNS, *page_columns]])
 
 
 def flatten_feed(pages: DataFrame) -> DataFrame:

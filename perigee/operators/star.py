@@ -137,7 +137,8 @@ def fact_with_name(fact: DataFrame, objects: DataFrame) -> DataFrame:
 
     The object dimension grows with the data, so this is a shuffle join on
     neo_id; AQE may still turn it into a broadcast when it is small at run
-    time.  Frequent objects are spread by AQE's skew-join splitting.
+    time.  Pass a written dimension: AQE splits the rows of a frequent
+    object only where no aggregation feeds the join.
     """
     names = objects.where(F.col("neo_id").isNotNull()).select("neo_id", "name")
     return fact.where(F.col("neo_id").isNotNull()).join(names, "neo_id", "inner").select(*FACT_WITH_NAME_COLUMNS)

@@ -58,10 +58,10 @@ def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFra
 # --- staging ---------------------------------------------------------------
 
 
-def write_staged(land: Landing) -> DataFrame:
-    """Write the staged table (with the kept rows' feed-order columns)."""
-    written = sinks.write_table(land.staged_ordered, _root(land.spark), STAGED_TABLE)
-    return written
+def clean_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the staged table (with the kept rows' feed-order columns), replacing the previous one; return its rows."""
+    fresh = staging.staged_with_order(tables.feed_pages(spark, data_dir))
+    return sinks.write_table(fresh, _root(spark), STAGED_TABLE).select(*STAGED_COLUMNS)
 
 
 def staged_landing(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> Landing:
@@ -70,31 +70,37 @@ def staged_landing(spark: SparkSession, data_dir: str, params: Params = DEFAULT)
     return Landing(spark, data_dir, params, staged_ordered=staged)
 
 
-def stage_summary(land: Landing, staged: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """Staging counts; ``pages`` may be a written :func:`feed.page_summary`."""
-    per_page = (pages if pages is not None else feed.page_entry_counts(land.pages)).agg(
-        F.sum(F.when(F.col("readable"), F.col("entries"))).alias("rows_raw"),
+def stage_summary(pages: DataFrame, staged: DataFrame) -> DataFrame:
+    """Staging counts of distinct :func:`feed.summarized` pages and the staged rows."""
+    per_page = pages.agg(
+        F.sum("entries").alias("rows_raw"),
         F.count_if("readable").alias("pages_read"),
         F.count_if(~F.col("readable")).alias("pages_quarantined"),
     ).first()
     rows_raw = int(per_page["rows_raw"] or 0)
     rows_clean = sinks.count_rows(staged)
     row = (rows_raw, rows_clean, rows_raw - rows_clean, int(per_page["pages_read"]), int(per_page["pages_quarantined"]))
-    return land.spark.createDataFrame(
+    return staged.sparkSession.createDataFrame(
         [row], "rows_raw bigint, rows_clean bigint, rows_removed bigint, pages_read bigint, pages_quarantined bigint"
     )
 
 
 def stage_feed(spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Parse, flatten, clean and deduplicate the landed pages; write the staged
-    table and the quarantine; return the staging summary."""
-    land = Landing(spark, data_dir, params)
+    table and the quarantine; return the staging summary.
+
+    Each body is parsed once: the flattened rows are written with what the
+    summary and the quarantine need to know of their page."""
     root = _root(spark)
-    summary = tables.materialize(feed.page_summary(land.pages), "page_summary")
-    sinks.write_table(feed.quarantine_from_summary(summary), root, "quarantine_pages")
-    fresh = staging.staged_with_order(land.pages, params.window, params.max_miss_distance_lunar)
-    staged = sinks.write_table(fresh, root, STAGED_TABLE)
-    return stage_summary(land, staged, summary)
+    page_columns = [c for c in feed.PAGE_COLUMNS if c not in staging.FLAT_COLUMNS] + [*feed.SUMMARY_COLUMNS]
+    with tables.temporary_tables(spark):
+        parsed = feed.summarized(feed.parse_pages(tables.feed_pages(spark, data_dir)))
+        rows = tables.materialize(staging.flatten_pages(parsed, page_columns), "flattened")
+        pages = rows.select(*feed.PAGE_COLUMNS, *feed.SUMMARY_COLUMNS).dropDuplicates(["page_id"])
+        sinks.write_table(feed.quarantine_from_summary(pages), root, "quarantine_pages")
+        kept = staging.filter_approaches(rows.select(*staging.FLAT_COLUMNS), params.window, params.max_miss_distance_lunar)
+        fresh = staging.first_in_feed_order(kept).select(*STAGED_COLUMNS, *staging.FEED_ORDER)
+        return stage_summary(pages, sinks.write_table(fresh, root, STAGED_TABLE))
 
 
 def write_quarantine(land: Landing) -> DataFrame:
@@ -311,16 +317,17 @@ def run_all(
         missing = pending_chunks(spark, data_dir, params).count()
         if missing:
             raise RuntimeError(f"{missing} chunks could not be fetched; run again to resume with them")
-    stage_feed(spark, data_dir, params)
-    land = staged_landing(spark, data_dir, params)
-    check_quality(spark, data_dir, land)
-    build_warehouse(spark, data_dir, land)
-    write_risk_tables(land)
-    hazard_stats(spark, data_dir, land)
-    write_anomalies(land)
-    root = _root(spark)
-    written = {name: sinks.read_written(spark, root, name) for name in EXPORTED_TABLES}
-    manifest = export_tables(spark, data_dir, params.csv_row_limit, frames=written)
-    staged_rows = sinks.count_rows(land.staged)
-    counts = [(STAGED_TABLE, staged_rows)] + [(r["table_name"], r["rows"]) for r in manifest.collect()]
-    return _counts_frame(spark, counts)
+    with tables.temporary_tables(spark):
+        stage_feed(spark, data_dir, params)
+        land = staged_landing(spark, data_dir, params)
+        check_quality(spark, data_dir, land)
+        build_warehouse(spark, data_dir, land)
+        write_risk_tables(land)
+        hazard_stats(spark, data_dir, land)
+        write_anomalies(land)
+        root = _root(spark)
+        written = {name: sinks.read_written(spark, root, name) for name in EXPORTED_TABLES}
+        manifest = export_tables(spark, data_dir, params.csv_row_limit, frames=written)
+        staged_rows = sinks.count_rows(land.staged)
+        counts = [(STAGED_TABLE, staged_rows)] + [(r["table_name"], r["rows"]) for r in manifest.collect()]
+        return _counts_frame(spark, counts)

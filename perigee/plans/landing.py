@@ -97,7 +97,7 @@ class Landing:
     def named(self) -> DataFrame:
         """Approaches with object names, written once: risk, features, rules
         and the anomaly table all read it, some several times."""
-        return tables.materialize(star.fact_with_name(self.fact, self.objects), "named")
+        return tables.materialize(star.fact_with_name(self.fact, tables.materialize(self.objects, "objects")), "named")
 
     # --- analytics ------------------------------------------------------
     @cached_property

@@ -15,6 +15,8 @@ and needs no shuffle.
 from __future__ import annotations
 
 import json
+import re
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -48,37 +50,54 @@ PAGE_SCHEMA = f"struct<element_count:bigint, near_earth_objects:{DAYS_SCHEMA}, _
 # corrupt-record column is set exactly when the text is not JSON.
 _SYNTAX_SCHEMA = "struct<element_count:string, _corrupt_record:string>"
 
-# Fallback when a day's value is not a list of objects, which would void the
-# whole map: read each day as text and parse the days one by one.
+# When some list holds a value that is not an object, the typed parse voids the
+# list or the whole map: days, listings and approaches are then read as text
+# first and parsed one by one, so that a bad element spoils only itself.
 _DAY_TEXT_SCHEMA = "struct<near_earth_objects:map<string,string>>"
+_LISTING_TEXT_SCHEMA = LISTING_SCHEMA.replace(f"array<{APPROACH_SCHEMA}>", "array<string>")
 
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record"}
+# Single quotes and a bare NaN are not JSON.
+_STRICT = {
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 PAGE_COLUMNS = ("page_id", "attempt_id", "start_date", "end_date", "page", "page_count", "fetched_at")
 
 
 def _is_json(body: Column, parsed: Column) -> Column:
-    """True when ``body`` is syntactically valid JSON.
+    """True when ``body`` is one valid JSON value and nothing else.
 
-    The typed parse already proves validity for clean bodies.  Bodies with a
-    type failure get a syntax-only parse, and bodies that are not objects
-    (or carry text after the closing brace) a strict parse.
+    The parser stops after the first value.  To see what follows, the body is
+    also read as a member of an object whose next member is named by the
+    body's own hash: only a single value leaves exactly these two names.
     """
-    clean_object = parsed.isNotNull() & parsed["_corrupt_record"].isNull() & F.rtrim(body).endswith("}")
-    syntax = F.from_json(body, _SYNTAX_SCHEMA, _CORRUPT)
-    syntax_ok = syntax.isNotNull() & syntax["_corrupt_record"].isNull() & F.rtrim(body).endswith("}")
-    return F.coalesce(clean_object, F.lit(False)) | F.coalesce(syntax_ok, F.lit(False)) | F.try_parse_json(body).isNotNull()
-
+    end = F.xxhash64(body).cast("string")
+    names = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit(',"'), end, F.lit('":0}')))
+    single = F.coalesce(names == F.array(F.lit("body"), end), F.lit(False))
+    # A value of the wrong type marks the typed parse as corrupt too, which the syntax-only parse tells apart.
+    syntax = F.from_json(body, _SYNTAX_SCHEMA, _STRICT)
+    sound = parsed["_corrupt_record"].isNull() | syntax["_corrupt_record"].isNull() | ~body.rlike(r"^\s*\{")
+    return single & F.coalesce(sound, F.lit(False))
+
+
+def _holds_void_list(days: Column) -> Column:
+    """Some day or approach list is NULL: missing, or voided by the typed parse."""
+    return days.isNull() | F.exists(
+        F.map_values(days),
+        lambda day: F.coalesce(F.exists(day, lambda listing: listing["close_approach_data"].isNull()), F.lit(True)),
+    )
 
-def _days_fallback(body: Column) -> Column:
-    listing_text = F.from_json(body, _DAY_TEXT_SCHEMA)["near_earth_objects"]
 
-    def parse_day(_key: Column, text: Column) -> Column:
-        whole = F.from_json(text, f"array<{LISTING_SCHEMA}>")
-        one_by_one = F.transform(F.from_json(text, "array<string>"), lambda x: F.from_json(x, LISTING_SCHEMA))
-        return F.coalesce(whole, one_by_one)
+def _days_one_by_one(body: Column) -> Column:
+    def parse_listing(text: Column) -> Column:
+        listing = F.from_json(text, _LISTING_TEXT_SCHEMA)
+        approaches = F.transform(listing["close_approach_data"], lambda a: F.from_json(a, APPROACH_SCHEMA))
+        return listing.withField("close_approach_data", approaches)
 
-    return F.transform_values(listing_text, parse_day)
+    days = F.from_json(body, _DAY_TEXT_SCHEMA)["near_earth_objects"]
+    return F.transform_values(days, lambda _, day: F.transform(F.from_json(day, "array<string>"), parse_listing))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -89,14 +108,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     (when a JSON integer) and ``days``, the parsed day map in text order.
     Keeps the page's own columns and ``body``; later selections prune it.
     """
-    spark = pages.sparkSession
-    # A day key written twice keeps its last value instead of failing the job.
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-    parsed = pages.withColumn("_parsed", F.from_json("body", PAGE_SCHEMA, _CORRUPT))
+    parsed = pages.withColumn("_parsed", F.from_json("body", PAGE_SCHEMA, _STRICT))
     is_json = _is_json(F.col("body"), F.col("_parsed"))
-    days = F.when(is_json, F.coalesce(F.col("_parsed.near_earth_objects"), _days_fallback(F.col("body"))))
+    typed = F.col("_parsed.near_earth_objects")
+    spoiled = F.col("_parsed._corrupt_record").isNotNull() & _holds_void_list(typed)
+    days = F.when(F.col("is_json"), F.when(spoiled, _days_one_by_one(F.col("body"))).otherwise(typed))
     return (
-        parsed.withColumn("is_json", F.coalesce(is_json, F.lit(False)))
+        parsed.withColumn("is_json", is_json)
         .withColumn("days", days)
         .withColumn("readable", F.col("days").isNotNull())
         .withColumn("element_count", F.when(F.col("is_json"), F.col("_parsed.element_count")))
@@ -174,43 +192,59 @@ _SANITIZED = StructType(
 )
 
 
+_API_KEY = re.compile(r'api_key=[^&"\s]*')
+
+
+class _Members(dict):
+    """A JSON object that keeps its members as written, repeated names included."""
+
+    def __init__(self, pairs: list[tuple]):
+        super().__init__(pairs)
+        self.pairs = pairs
+
+    def items(self):
+        return self.pairs
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _sanitize_text(text: str) -> tuple[str, int, int]:
     """Drop every 'links' member at any depth and redact api keys in strings.
 
-    Member order and all other values are kept.  Text that is not JSON gets
-    the key redaction only.
+    Member order and all other values are kept, numbers as they are written.
+    Text that is not JSON, or nested too deeply to parse, gets the key
+    redaction only.
     """
-    import re
-
-    key = re.compile(r'api_key=[^&"\s]*')
     counts = [0, 0]
+    # Numbers pass through as strings that start with this tag, and lose it and their quotes at the end.
+    tag = uuid.uuid4().hex
 
     def redact(s: str) -> str:
-        out, n = key.subn(API_KEY_REPLACEMENT, s)
+        out, n = _API_KEY.subn(API_KEY_REPLACEMENT, s)
         counts[1] += n
         return out
 
     def walk(v):
-        if isinstance(v, dict):
-            kept = {}
-            for k, item in v.items():
-                if k == "links":
-                    counts[0] += 1
-                    continue
-                kept[k] = walk(item)
-            return kept
+        if isinstance(v, _Members):
+            kept = [(k, walk(item)) for k, item in v.pairs if k != "links"]
+            counts[0] += len(v.pairs) - len(kept)
+            return _Members(kept)
         if isinstance(v, list):
             return [walk(item) for item in v]
-        if isinstance(v, str):
-            return redact(v)
-        return v
+        return redact(v) if isinstance(v, str) and not v.startswith(tag) else v
 
     try:
-        doc = json.loads(text)
-    except ValueError:
+        number = tag.__add__
+        doc = json.loads(
+            text, object_pairs_hook=_Members, parse_float=number, parse_int=number, parse_constant=_no_constant
+        )
+        clean = json.dumps(walk(doc), separators=(",", ":"))
+    except (ValueError, RecursionError):
+        counts[:] = 0, 0
         return redact(text), 0, counts[1]
-    clean = walk(doc)
-    return json.dumps(clean, ensure_ascii=False, separators=(",", ":")), counts[0], counts[1]
+    return re.sub(f'"{tag}([^"]*)"', r"\1", clean), counts[0], counts[1]
 
 
 @F.pandas_udf(_SANITIZED)
@@ -219,6 +253,11 @@ def _sanitize_udf(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["body_clean", "links_removed", "keys_redacted"])
 
 
+def sanitized(body: Column | str) -> Column:
+    """A page body without link blocks and api keys."""
+    return _sanitize_udf(body)["body_clean"]
+
+
 def sanitize_payloads(pages: DataFrame) -> DataFrame:
     """Every distinct page body with link blocks removed and api keys redacted.
 
@@ -232,31 +271,20 @@ def sanitize_payloads(pages: DataFrame) -> DataFrame:
     return out.select("page_id", "s.body_clean", "s.links_removed", "s.keys_redacted")
 
 
+SUMMARY_COLUMNS = ("readable", "reason", "body_chars", "entries")
 
 
-def page_summary(pages: DataFrame) -> DataFrame:
-    """Per distinct page: its landing columns, readability, quarantine reason,
-    body length and the number of entries flattening emits for it.
-
-    One parse serves both the quarantine and the staging counts; only these
-    small rows are shuffled to drop repeated landings.
-    """
-    parsed = parse_pages(pages)
-    entries = _entries(F.col("days"))
+def summarized(parsed: DataFrame) -> DataFrame:
+    """Parsed pages with their quarantine reason, body length and number of flattened entries."""
     return (
-        parsed.select(
-            *PAGE_COLUMNS,
-            "readable",
-            F.when(~F.col("is_json"), F.lit("not_json")).otherwise(F.lit("no_objects")).alias("reason"),
-            F.char_length("body").cast("int").alias("body_chars"),
-            F.when(F.col("readable"), entries).otherwise(F.lit(0).cast("long")).alias("entries"),
-        )
-        .dropDuplicates(["page_id"])
+        parsed.withColumn("reason", F.when(~F.col("is_json"), F.lit("not_json")).otherwise(F.lit("no_objects")))
+        .withColumn("body_chars", F.char_length("body").cast("int"))
+        .withColumn("entries", F.when(F.col("readable"), _entries(F.col("days"))).otherwise(F.lit(0).cast("long")))
     )
 
 
 def quarantine_from_summary(summary: DataFrame) -> DataFrame:
-    """The quarantine rows of a :func:`page_summary`."""
+    """The quarantine rows among distinct :func:`summarized` pages."""
     return summary.where(~F.col("readable")).select(
         *PAGE_COLUMNS[:5], "fetched_at", "reason", "body_chars"
     )
@@ -276,15 +304,3 @@ def _entries(days: Column) -> Column:
             F.lit(0).cast("long"),
         ),
     )
-
-
-def page_entry_counts(pages: DataFrame) -> DataFrame:
-    """Per distinct page: readability and the number of flattened entries.
-
-    A listing contributes its approach count, or one entry when its list is
-    missing or empty, exactly as flattening emits rows.  Only the small
-    count rows are shuffled to drop repeated landings.
-    """
-    parsed = parse_pages(pages)
-    entries = F.when(F.col("readable"), _entries(F.col("days"))).otherwise(F.lit(0).cast("long"))
-    return parsed.select("page_id", "readable", entries.alias("entries")).dropDuplicates(["page_id"])

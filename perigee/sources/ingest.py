@@ -5,7 +5,8 @@ chunks already landed are skipped unless the run is forced.  Requests go
 out in rounds: page 0 of every chunk first, then the remaining pages each
 first response announced, then retries of failed requests, up to
 ``max_attempts`` per page.  Every request becomes one ledger row and every
-successful response one landed page, both with api keys redacted.
+successful response one landed page, both with api keys redacted and the
+page without its link blocks.
 
 The transport is injected.  It receives a DataFrame of requests and returns
 one response row per request, so fetching itself runs in the tasks (for
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from perigee.config import DEFAULT, Params
 from perigee.functions.columns import API_KEY_REPLACEMENT, redact_keys
 from perigee.operators.ranking import number_rows
-from perigee.sources import ledger, tables
+from perigee.sources import feed, ledger, tables
 
 REQUEST_COLUMNS = ["request_id", "run_id", "chunk_no", "start_date", "end_date", "page", "attempt", "request_url"]
 RESPONSE_SCHEMA = (
@@ -104,12 +105,12 @@ def request_url(api_base: str):
 
 
 def _respond(transport: Transport, requests: DataFrame, api_key: str) -> DataFrame:
-    """Ask the transport with the key filled in, and redact what comes back before anything is written."""
+    """Ask the transport with the key filled in; drop links and keys from what comes back before anything is written."""
     keyed = requests.withColumn("request_url", F.replace("request_url", F.lit(API_KEY_REPLACEMENT), F.lit(f"api_key={api_key}")))
     # One slot per task, so that requests go out side by side.
     slots = requests.sparkSession.sparkContext.defaultParallelism
     answers = transport.respond(keyed.repartition(slots, "request_id"))
-    return answers.withColumn("error_text", redact_keys("error_text")).withColumn("body", redact_keys("body"))
+    return answers.withColumn("error_text", redact_keys("error_text")).withColumn("body", feed.sanitized("body"))
 
 
 def _request_rows(todo: DataFrame, api_base: str) -> DataFrame:

@@ -31,6 +31,8 @@ def run_chunks(runs: DataFrame, default_days: int = DEFAULT.chunk_days) -> DataF
     """
     start, end = _strict_date("window_start"), _strict_date("window_end")
     days = F.coalesce(F.col("chunk_days"), F.lit(default_days))
+    # A chunk never reaches past its window, however many days it may have.
+    days = F.when(days >= 1, F.least(days, F.datediff(end, start)))
     planned = runs.select("run_id", start.alias("s"), end.alias("e"), days.alias("d")).where(
         F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("s") < F.col("e")) & (F.col("d") >= 1)
     )

@@ -4,34 +4,40 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 LANDING_TABLES = ("ingest_runs", "fetch_attempts", "feed_pages")
 
+_OUTPUT_CONF = "spark.perigee.output.dir"
+_SPREAD_CONF = "spark.perigee.scan.partitions"
+
+# Folders written by materialize inside the current temporary_tables block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a frame that has fewer partitions than task slots.
+def spread_rows(df: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by ``key`` before CPU-heavy work, when ``spark.perigee.scan.partitions`` says over how many tasks.
 
-    Used before CPU-heavy row work (parsing page bodies, scoring with the
-    forest).  Large inputs already have many partitions and are left
-    untouched (no shuffle); small ones packed into a few partitions would
-    otherwise run on a few cores only.
+    Unset, rows are worked on where they are read, without a shuffle.  The
+    setting is for tables so small that their few files keep only a few
+    cores busy.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, key)
+    wanted = df.sparkSession.conf.get(_SPREAD_CONF, None)
+    return df.repartition(int(wanted), key) if wanted else df
 
 
 def feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed pages, spread over the task slots when the scan is small."""
-    return spread_small_scan(read_table(spark, data_dir, "feed_pages"), "page_id")
+    """The landed pages."""
+    return spread_rows(read_table(spark, data_dir, "feed_pages"), "page_id")
 
 
 def fetch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +48,6 @@ def ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ingest_runs")
 
 
-_OUTPUT_CONF = "perigee.output.dir"
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -73,7 +76,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables.
 
-    ``perigee.output.dir`` when set; otherwise a ``tables`` folder beside the
+    ``spark.perigee.output.dir`` when set; otherwise a ``tables`` folder beside the
     session's checkpoints, which on a cluster is shared storage.
     """
     configured = spark.conf.get(_OUTPUT_CONF, None)
@@ -96,5 +99,30 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     root = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{root}/tables/{label}-{uuid.uuid4().hex}"
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, every table that :func:`materialize` wrote within it.
+
+    For jobs whose result no longer reads them.  An inner block leaves its
+    tables to the outer one, whose later steps may still need them.
+    """
+    if _temporary.get() is not None:
+        yield
+        return
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(hadoop).delete(folder, True)

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
-        .config("perigee.output.dir", str(scratch / "tables"))
+        .config("spark.perigee.output.dir", str(scratch / "tables"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

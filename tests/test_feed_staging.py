@@ -234,3 +234,55 @@ def test_sanitize_landed_pages(spark, data_root):
         again, links, keys = feed._sanitize_text(r["body_clean"])
         assert (links, keys) == (0, sum(1 for _ in re.finditer("api_key=", r["body_clean"])))
         assert (json.loads(again) == json.loads(r["body_clean"])) if valid else again == r["body_clean"]
+
+
+def _one_page_each(spark, bodies):
+    at = dt.datetime(2024, 7, 1)
+    return spark.createDataFrame([(i, i, "2024-01-01", "2024-01-07", 0, 1, at, b) for i, b in enumerate(bodies)], SCHEMA)
+
+
+def test_only_valid_json_is_readable(spark):
+    # Deliberately damaged bodies, made up for the test.
+    damaged = [
+        GOOD.replace('"', "'"),
+        GOOD.replace("22.1", "NaN"),
+        GOOD + GOOD,
+        GOOD + " done}",
+        GOOD + ', "more": {}',
+        GOOD + '} {"a": 1}',
+        GOOD.replace("(1)", "(\t1)"),
+    ]
+    pages = _one_page_each(spark, [*damaged, GOOD + " \n", "[1, 2]", "17"])
+    reasons = {r["page_id"]: r["reason"] for r in feed.quarantine_pages(pages).collect()}
+    assert reasons == {**dict.fromkeys(range(7), "not_json"), 8: "no_objects", 9: "no_objects"}
+    assert [r["page_id"] for r in feed.read_raw_feed(pages).collect()] == [7]
+
+
+def test_a_bad_element_spoils_only_itself(spark):
+    good = approach("2024-01-02", "2024-Jan-02 10:00", "50000.5", "1000000.0")
+    day = [listing("1", [good, "oops", good, 7]), "stray", listing("2", [good])]
+    body = json.dumps({"near_earth_objects": {"2024-01-02": day, "2024-01-03": None}})
+    pages = _one_page_each(spark, [body])
+    rows = staging.flatten_feed(pages).orderBy(*staging.POSITION).collect()
+    assert [(r["listing_pos"], r["approach_pos"], r["miss_distance_km"]) for r in rows] == [
+        (0, 0, 1e6), (0, 1, None), (0, 2, 1e6), (0, 3, None), (1, 0, None), (2, 0, 1e6),
+    ]
+    counts = feed.read_raw_feed(pages).first()
+    assert (counts["day_count"], counts["listing_count"], counts["approach_count"]) == (2, 3, 5)
+
+
+def test_a_day_written_twice_counts_twice(spark):
+    day = json.dumps([listing("1", None)])
+    body = f'{{"near_earth_objects": {{"2024-01-02": {day}, "2024-01-02": {day}}}}}'
+    assert feed.read_raw_feed(_one_page_each(spark, [body])).first()["listing_count"] == 2
+
+
+def test_sanitizing_keeps_values_as_written(spark):
+    # Made-up body with half a surrogate pair, a huge number, many digits and a repeated name.
+    body = r'{"a":"\ud83d","b":1e400,"c":0.12345678901234567890,"links":{"links":1},"d":1,"d":2,"e":"api_key=x\"y"}'
+    row = feed.sanitize_payloads(_one_page_each(spark, [body])).first()
+    assert row["body_clean"] == body.replace('"links":{"links":1},', "").replace("api_key=x", "api_key=REDACTED")
+    assert (row["links_removed"], row["keys_redacted"]) == (1, 1)
+    deep = "[" * 100_000 + "]" * 100_000
+    assert feed._sanitize_text(deep) == (deep, 0, 0)
+    assert feed._sanitize_text('{"links": NaN}') == ('{"links": NaN}', 0, 0)

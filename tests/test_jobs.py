@@ -97,7 +97,7 @@ def test_full_run_writes_every_table(spark, folder):
     assert counts["dim_date"] == 182
     assert counts["mart_hazard_stats"] == 4
     assert counts["mart_risk_ranking"] == min(100, counts["mart_close_approach_risk"])
-    root = spark.conf.get("perigee.output.dir")
+    root = spark.conf.get("spark.perigee.output.dir")
     written = {name: sinks.read_written(spark, root, name) for name in jobs.EXPORTED_TABLES}
     manifest = {r["table_name"]: r for r in jobs.export_tables(spark, folder, 182, frames=written).collect()}
     assert manifest["dim_date"]["formats"] == ["parquet", "csv"]
