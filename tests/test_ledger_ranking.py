@@ -118,3 +118,15 @@ def test_exact_quantiles_match_numpy(spark):
             if want is not None:
                 assert got[(g, p)] == pytest.approx(want)
     assert got[(9, 0.5)] == float("-inf")
+
+
+def test_a_chunk_longer_than_any_window_covers_it_once(spark):
+    runs = spark.createDataFrame([(1, "2024-01-01", "2024-07-01", 2147483647)], "run_id long, window_start string, window_end string, chunk_days int")
+    assert [tuple(r) for r in ledger.run_chunks(runs).collect()] == [(1, 0, dt.date(2024, 1, 1), dt.date(2024, 6, 30))]
+
+
+def test_one_huge_value_does_not_stop_a_mean(spark):
+    from perigee.functions.columns import stable_avg
+
+    rows = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 1e27), ("b", 3e27), ("c", None)], "k string, x double")
+    assert {r[0]: r[1] for r in rows.groupBy("k").agg(stable_avg("x")).collect()} == {"a": 1.5, "b": 2e27, "c": None}
