@@ -11,23 +11,25 @@ on their own; each leaves at most a few sequences partly filled.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.llm.token_ids import slices, worker_tokenizer
+from perigee.llm.token_ids import checksum_ids, slices, worker_tokenizer
 from perigee.sources.tables import materialize, read_table
 
-PIECES = (
-    "doc_id long, piece int, start long, length long, ids_crc32 long"
-)
+#: Ids are kept as their low and high 16 bits: with usual vocabularies the high ones are all zero and take no room.
+PIECES = "doc_id long, piece int, start long, length long, low binary, high binary"
+PACKED = "doc_id long, piece int, start long, length long, ids array<int>, sequence_id long, offset long"
+#: Bytes of text tokenized at a time, and pieces handed on at a time.
+TEXT_BYTES = 2 << 20
+PIECE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -54,24 +56,35 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, end_id: int, most: int) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = worker_tokenizer(vocabulary)
         for whole in batches:
-            for batch in slices(whole, 1):
+            for batch in slices(whole, 1, TEXT_BYTES):
                 ids, starts = tokenizer.encode(batch.column(1))
-                rows = []
-                for doc_id, a, b in zip(batch.column(0).to_pylist(), starts.tolist(), starts[1:].tolist()):
-                    own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
-                    rows += [
-                        (doc_id, i, start, size, zlib.crc32(own[start : start + size]))
-                        for i, (start, size) in enumerate(pieces_of(len(own), most))
-                    ]
-                columns = zip(*rows)
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids_crc32"]
-                )
+                ids = np.insert(ids, starts[1:], end_id)
+                sizes = np.diff(starts) + 1
+                rows = [
+                    (doc_id, i, start, length)
+                    for doc_id, size in zip(batch.column(0).to_pylist(), sizes.tolist())
+                    for i, (start, length) in enumerate(pieces_of(size, most))
+                ]
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                # Pieces follow each other as the ids do.
+                edges = pa.py_buffer(np.append(0, 2 * np.cumsum(columns[3].to_numpy())).astype(np.int32))
+                halves = [
+                    pa.Array.from_buffers(pa.binary(), len(rows), [None, edges, pa.py_buffer(half.astype("<u2"))])
+                    for half in (ids & 0xFFFF, ids >> 16)
+                ]
+                yield pa.RecordBatch.from_arrays([*columns, *halves], ["doc_id", "piece", "start", "length", "low", "high"])
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, PIECES)
 
 
+def _joined_ids(low: pa.Array, high: pa.Array) -> pa.Array:
+    """Lists of ids from their halves."""
+    flat = [np.frombuffer(b"".join(half.to_pylist()), "<u2").astype(np.int32) for half in (low, high)]
+    edges = np.append(0, np.cumsum(pc.binary_length(low).to_numpy()) // 2).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(edges), pa.array(flat[0] | flat[1] << 16))
+
+
 def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = "dot") -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece.
 
@@ -108,23 +121,27 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = "dot") -> tupl
 
 
 def pack_pieces(pieces: DataFrame, capacity: Capacity, rule: str = "dot", per_task: int = 20_000) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``.
+    """Give tokenized pieces their ``ids`` as lists, ``sequence_id`` and ``offset``.
 
     ``per_task`` bounds the pieces packed together, so memory and time of a
     task do not grow with the corpus.
     """
-    schema = pieces.schema.simpleString()[len("struct<") : -1].replace(":", " ")
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        held = [f for f in frames if len(f)]
+        held = [b for b in batches if len(b)]
         if held:
-            rows = pd.concat(held, ignore_index=True)
+            rows = pa.Table.from_batches(held)
             bins, offsets = best_fit(rows["length"].to_numpy(), capacity, rule)
-            yield rows.assign(sequence_id=(task << 32) + bins, offset=offsets)
+            rows = rows.append_column("sequence_id", pa.array((task << 32) + bins)).append_column("offset", pa.array(offsets))
+            for batch in rows.to_batches(max_chunksize=PIECE_ROWS):
+                *own, low, high, sequence_id, offset = batch.columns
+                yield pa.RecordBatch.from_arrays(
+                    [*own, _joined_ids(low, high), sequence_id, offset], ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+                )
 
     tasks = max(1, -(-pieces.count() // per_task))
-    return pieces.repartition(tasks).mapInPandas(run, f"{schema}, sequence_id long, offset long")
+    return pieces.repartition(tasks).mapInArrow(run, PACKED)
 
 
 def pack_documents(
@@ -133,9 +150,9 @@ def pack_documents(
     """Tokenize documents and pack them into sequences.
 
     Reads ``doc_id, text``; returns one row per piece: ``doc_id, piece,
-    start`` (ids of the document before it), ``length, ids_crc32`` (of its
-    ids as little-endian unsigned 32-bit numbers), ``sequence_id`` and
-    ``offset`` (its gapless place there).
+    start`` (ids of the document before it), ``length, ids`` (its token
+    ids), ``sequence_id`` and ``offset`` (its gapless place there).  The ids
+    of a sequence's pieces by ``offset`` are the sequence.
 
     A null or empty text is its end id alone.  Only documents longer than a
     sequence are cut.  Repeated rows are packed each on its own; a null
@@ -149,6 +166,6 @@ def pack_documents(
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
+    """How all documents pack into sequences of 2048 tokens, with a checksum for the ids of each piece."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_documents(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"))
+    return checksum_ids(pack_documents(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json")))

@@ -7,10 +7,13 @@ operations, and only words not met before go to the tokenizer.
 
 from __future__ import annotations
 
+import zlib
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from perigee.llm.worker import worker_store
 
@@ -134,3 +137,21 @@ def slices(batch: pa.RecordBatch, text_column: int, most_bytes: int = 8 << 20):
         held += size
     if start < len(batch):
         yield batch.slice(start)
+
+
+def checksum_ids(rows: DataFrame) -> DataFrame:
+    """Put ``ids_crc32``, of the ids as little-endian unsigned 32-bit numbers, in place of the column ``ids``."""
+    at = rows.columns.index("ids")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema]
+    fields[at] = "ids_crc32 long"
+    names = [*rows.columns[:at], "ids_crc32", *rows.columns[at + 1 :]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(at)
+            flat, edges = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
+            columns = batch.columns
+            columns[at] = pa.array([zlib.crc32(flat[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return rows.mapInArrow(run, ", ".join(fields))

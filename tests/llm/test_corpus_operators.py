@@ -8,6 +8,7 @@ from perigee.llm import bit_sliced_search, mixing, packing, simhash_dedup
 from perigee.llm.components import connected_components
 from perigee.llm.simhash_fingerprint import fingerprint
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -87,6 +88,14 @@ def test_packing_covers_every_document(docs):
     assert rows[rows["piece"] > 0]["length"].eq(256).all()
 
 
+def test_packed_sequences_hold_the_token_ids(docs):
+    rows = packing.pack_documents(docs, TOKENIZER, capacity=packing.Capacity(tokens=256)).toPandas()
+    assert (rows["ids"].map(len) == rows["length"]).all()
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    packed = {doc_id: np.concatenate(own["ids"].tolist()).tolist() for doc_id, own in rows.sort_values("piece").groupby("doc_id")}
+    assert packed == {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0] for r in docs.select("doc_id", "text").collect()}
+
+
 @pytest.mark.parametrize("rule", ["dot", "norm"])
 def test_packing_keeps_every_limit(rule):
     lengths = np.random.default_rng(2).integers(1, 120, 400)
