@@ -34,8 +34,8 @@ def _rows(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
 
-def add_slices(levels: list[list[np.ndarray]]) -> list[np.ndarray]:
-    """Add bitmaps as one-bit numbers; ``levels[i]`` count 2**i each.  Returns the slices of the sums, lowest first."""
+def add_slices(levels: list[list[np.ndarray]], width: int) -> list[np.ndarray]:
+    """Add bitmaps of ``width`` words as one-bit numbers; ``levels[i]`` count 2**i each.  Returns the slices of the sums, lowest first."""
     out = []
     carried: list[np.ndarray] = []
     i = 0
@@ -54,7 +54,6 @@ def add_slices(levels: list[list[np.ndarray]]) -> list[np.ndarray]:
             carried.append(column[:1] & column[1:])
             column = column[:1] ^ column[1:]
         out.append(column[0])
-    width = next((len(s) for s in out if s is not None), 0)
     return [np.zeros(width, np.uint64) if s is None else s for s in out]
 
 
@@ -106,7 +105,7 @@ class BitSlicedIndex:
             plus, minus = self.slices[used & (weights > 0)], self.slices[used & (weights < 0)]
             for s in range(SLICES):  # a negative weight adds the complement
                 levels[bit + s] += [plus[:, s], minus[:, s] ^ _ALL]
-        sums = add_slices(levels)
+        sums = add_slices(levels, len(self.live))
         live = self.live.copy()
         for own in np.flatnonzero(self.ids == query_id).tolist():
             live[own // 64] &= _ALL ^ np.uint64(1 << own % 64)

@@ -122,6 +122,15 @@ def test_search_equals_brute_force(spark):
         assert own["vec_id"].tolist() == best and own["score"].tolist() == scores[best].tolist()
 
 
+def test_search_for_a_zero_vector(spark):
+    rows = [(i, [0.0, 0.0] if i == 0 else [1.0, float(i)]) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = bit_sliced_search.search(table, F.col("vec_id").isin(0, 7), k=3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score >> 20) for r in found] == [
+        (0, 1, 0), (0, 2, 0), (0, 3, 0), (7, 199, 1394), (7, 198, 1387), (7, 197, 1380)
+    ]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert mixing.mix_sources(none).count() == 0
