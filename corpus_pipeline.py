@@ -3,7 +3,8 @@
 Good documents are kept, near-duplicates dropped, personal data redacted,
 sources mixed to their weights, and the result packed into sequences.  Each
 stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; all but the
-last keep the columns of ``docs``.
+last keep the columns of ``docs``; the first adds ``row_key``, by which later
+stages tell rows apart.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from perigee.llm import mixing, packing, pii, quality_classifier, simhash_dedup
-from perigee.sources.tables import materialize, read_table
+from perigee.sources.tables import materialize, read_table, with_row_key
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    return quality_classifier.good_documents(docs, read_table(spark, data_dir, "labels"))
+    """Drop documents that the quality classifier rejects, and number the rest."""
+    return with_row_key(quality_classifier.good_documents(docs, read_table(spark, data_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perigee.sources.tables import materialize, read_table
+from perigee.sources.tables import ROW_KEY, materialize, read_table, with_row_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 NEWTON_STEPS = 60
@@ -202,12 +202,14 @@ def mix_sources(
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents a mix takes, each as many times as it is taken.
 
-    Rows that share a ``doc_id`` count as one document here.  Keeps the
+    Rows are told apart by ``row_key``, which is written first if ``docs``
+    has none, so repeated and null ids are mixed like any other.  Keeps the
     columns of ``docs``.
     """
-    plan = mix_sources(docs, **options).groupBy("doc_id").agg(F.sum("copies").alias("_copies")).where("_copies > 0")
-    once = docs.dropDuplicates(["doc_id"])
-    joined = once.join(plan.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+    keyed = docs if ROW_KEY in docs.columns else materialize(with_row_key(docs), "mix-rows")
+    plan = mix_sources(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text", "source"), **options)
+    plan = plan.where("copies > 0").select(F.col("doc_id").alias(ROW_KEY), F.col("copies").alias("_copies"))
+    joined = keyed.join(plan, ROW_KEY)
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from perigee.llm.components import connected_components
 from perigee.llm.simhash_fingerprint import fingerprint_batches
-from perigee.sources.tables import materialize, read_table
+from perigee.sources.tables import ROW_KEY, materialize, read_table, with_row_key
 
 BITS = 64
 #: Fingerprints under one key above which they are linked through their neighbourhoods instead of in pairs.
@@ -140,10 +140,16 @@ def near_duplicates(
 def one_per_group(docs: DataFrame, **options) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest doc_id.
 
-    Documents with a null doc_id are kept.  Keeps the columns of ``docs``.
+    Rows are told apart by ``row_key``, which is written first if ``docs``
+    has none, so repeated and null ids lose no text; a null doc_id comes
+    last in its group.  Keeps the columns of ``docs``.
     """
-    gone = near_duplicates(docs, **options).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(gone, "doc_id", "left_anti")
+    keyed = docs if ROW_KEY in docs.columns else materialize(with_row_key(docs), "simhash-rows")
+    groups = near_duplicates(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), **options)
+    groups = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id").join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW_KEY))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW_KEY}")
+    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+ROW_KEY = "row_key"
 LANDING_TABLES = ("ingest_runs", "fetch_attempts", "feed_pages")
 
 _OUTPUT_CONF = "spark.perigee.output.dir"
@@ -106,6 +108,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a number that no other row has. Only once written does a row keep its number."""
+    return docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, every table that :func:`materialize` wrote within it.

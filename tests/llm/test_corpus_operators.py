@@ -62,6 +62,17 @@ def test_near_duplicates_equal_all_pairs(docs, max_bits, crowded):
     assert (rows["component_id"] == group).all()
 
 
+def test_rows_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(50)) for c in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[4]), (3, texts[4]), (9, texts[5])]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    kept = simhash_dedup.one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == list(zip(texts, [None, None, 7, 7, 3, 9]))
+    taken = [r.text for r in mixing.take_mix(kept).collect()]
+    assert sorted(taken) == texts
+
+
 def test_fingerprint_by_hand():
     import xxhash
 
