@@ -1,6 +1,6 @@
 """Extract the main text of web pages with the help of a site style tree.
 
-The element trees of all pages of a host are merged by branch.  A branch
+The element trees of all different pages of a host are merged by branch.  A branch
 whose looks and texts hardly vary over the pages belongs to the site's
 frame; one that varies carries content.  The importance of a branch is the
 entropy of its presentation and of its content, and branches of low
@@ -20,6 +20,8 @@ from perigee.sources.tables import materialize, read_table
 
 #: A branch is judged once it was seen this often; below, its variety says little.
 LEAST_SEEN = 20
+#: Different pages a branch must stand on to belong to the frame.
+LEAST_PAGES = 5
 #: Importance, relative to the host's most important branch, below which a branch is removed.
 LEAST_IMPORTANCE = 0.2
 CONTENT_WEIGHT = 0.9
@@ -41,14 +43,22 @@ def _entropy(counts: DataFrame, kind: str) -> DataFrame:
 
 
 def branch_importance(parsed: DataFrame) -> DataFrame:
-    """The style tree of each host: ``host, branch, seen, importance``."""
-    nodes = parsed.select("host", F.explode("blocks").alias("b")).where("b.part > 0")
-    nodes = nodes.groupBy("host", "b.branch", "b.look", F.xxhash64("b.text").alias("content")).agg(F.count(F.lit(1)).alias("n"))
+    """The style tree of each host: ``host, branch, seen, pages, importance``.
+
+    Copies of a page count once, whatever stands aside in them.
+    """
+    inner = parsed.select("host", F.filter("blocks", lambda b: b.part > 0).alias("blocks"))
+    nodes = inner.select("host", F.xxhash64("blocks").alias("page"), F.posexplode("blocks").alias("place", "b"))
+    nodes = nodes.select("host", "page", "place", "b.branch", "b.look", F.xxhash64("b.text").alias("content")).distinct()
+    nodes = nodes.groupBy("host", "branch", "look", "content", "page").agg(F.count(F.lit(1)).alias("n"))
     nodes = materialize(nodes, "style-tree")
+    pages = nodes.select("host", "branch", "page").distinct().groupBy("host", "branch").agg(F.count(F.lit(1)).alias("pages"))
     content = _entropy(nodes.groupBy("host", "branch", "content").agg(F.sum("n").alias("n")), "texts")
     looks = _entropy(nodes.groupBy("host", "branch", "look").agg(F.sum("n").alias("n")), "looks")
     importance = CONTENT_WEIGHT * F.col("texts") + (1 - CONTENT_WEIGHT) * F.col("looks")
-    return content.join(looks, ["host", "branch"]).select("host", "branch", F.col("seen_texts").alias("seen"), importance.alias("importance"))
+    return content.join(looks, ["host", "branch"]).join(pages, ["host", "branch"]).select(
+        "host", "branch", F.col("seen_texts").alias("seen"), "pages", importance.alias("importance")
+    )
 
 
 def _host(url: str) -> Column:
@@ -76,7 +86,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     best = tree.groupBy("host").agg(F.max("importance").alias("best"))
     frame = (
         tree.join(best, "host")
-        .where((F.col("seen") >= LEAST_SEEN) & (F.col("importance") < LEAST_IMPORTANCE * F.col("best")))
+        .where((F.col("seen") >= LEAST_SEEN) & (F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE * F.col("best")))
         .groupBy("host")
         .agg(F.collect_set("branch").alias("frame"))
     )

@@ -171,6 +171,20 @@ def test_main_text_of_pages(spark):
     assert (found[100].text, found[101].text, found[102].text) == ("", "", "bare text")
 
 
+def test_copies_of_a_page_leave_articles_whole(spark):
+    def page(i: int, inner: str) -> str:
+        return f"<article><h2>Title {i}</h2>{inner}<p class=x>Follow us</p></article>"
+
+    hot = page(0, "<blockquote>Only here</blockquote>" + "".join(f"<p>Line {j}</p>" for j in range(20)))
+    cells = page(1, "<table>" + "<tr><td>none</td></tr>" * 30 + "</table>")
+    rows = [(i, "http://a.example/", hot) for i in range(1000)] + [(1000, "http://a.example/", cells)]
+    rows += [(i, "http://a.example/", page(i, f"<p>Text {i}</p>")) for i in range(1001, 1050)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[5] == "\n\n".join(["Title 0", "Only here", *(f"Line {j}" for j in range(20))])
+    assert found[1000] == "\n\n".join(["Title 1", *["none"] * 30])
+    assert found[1001] == "Title 1001\n\nText 1001"
+
+
 def test_page_blocks_survive_broken_markup():
     for html in ("<", "<a <b> x", "<p title='a>b'>x</p", "</p></div>x<!-- never closed", "<script>never closed", "<a href='x>y"):
         assert isinstance(page_blocks(html), list)
