@@ -22,15 +22,18 @@ _BLOCKS = frozenset(
 #: Elements whose content is not markup, and elements that never hold article text.
 _RAW = {n: re.compile(rf"</{n}\b[^>]*>", re.I) for n in ("script", "style", "title", "textarea", "iframe", "noscript", "xmp")}
 _ASIDE = frozenset("aside button datalist dialog footer form head menu nav object select svg template video audio canvas".split())
+_ARTICLES = frozenset(("article", "main"))
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A new one ends an open one of the same kind, up to what encloses both.
 _SIBLINGS = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "select"}
-#: Words in class, id or role that mark menus, adverts, notices and reader comments.
+#: Class names, ids and roles made of these words alone mark menus, adverts, notices and reader comments.
 _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them whose elements hold articles by others, after the page's own.
+_OTHERS_WORDS = frozenset("comment comments disqus related replies respond".split())
 
 
 class Block(NamedTuple):
@@ -40,10 +43,32 @@ class Block(NamedTuple):
     text: str
 
 
-class _Element(NamedTuple):
-    name: str
-    part: int
-    branch: str
+class _Element:
+    """An open element; whether it stands aside is known once it is clear if it encloses an article."""
+
+    __slots__ = ("name", "above", "branch", "aside", "doubtful", "encloses", "part")
+
+    def __init__(self, name: str, above: _Element | None, branch: str, aside: bool = False, doubtful: bool = False):
+        self.name, self.above, self.branch = name, above, branch
+        self.aside, self.doubtful, self.encloses = aside, doubtful, False
+        self.part = BODY
+
+    def settle(self) -> None:
+        """Set the part, after that of the element above."""
+        self.part = self.above.part
+        if self.aside or (self.doubtful and not self.encloses):
+            self.part = ASIDE
+        elif self.part == BODY and self.name in _ARTICLES:
+            self.part = ARTICLE
+
+
+def _marks(names: list[str], words: frozenset[str]) -> bool:
+    """Whether one of the names consists of such words only."""
+    for name in names:
+        parts = [w for w in re.split(r"[\W\d_]+", name) if w]
+        if parts and words.issuperset(parts):
+            return True
+    return False
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -52,17 +77,23 @@ def page_blocks(html: str | None) -> list[Block]:
     ``part`` tells whether a block stands in an article, elsewhere in the
     body, or aside (menus, adverts, forms and the like); ``look`` lists the
     inline elements in it.  Unclosed elements end with what encloses them.
+    Names never put an article or what encloses one aside, except comments
+    and related pieces that follow article text.
     """
     html = html or ""
-    blocks: list[Block] = []
-    stack = [_Element("", BODY, "")]
+    blocks: list[tuple[_Element, str, str]] = []
+    stack = [_Element("", None, "")]
+    elements: list[_Element] = []
+    told = False  # whether an article had text so far
     pieces: list[str] = []
     looks: list[str] = []
 
     def flush() -> None:
+        nonlocal told
         if pieces:
             if text := " ".join("".join(pieces).split()):
-                blocks.append(Block(stack[-1].part, stack[-1].branch, " ".join(looks[:8]), text))
+                blocks.append((stack[-1], " ".join(looks[:8]), text))
+                told = told or (any(e.name in _ARTICLES for e in stack) and not any(e.aside for e in stack))
             pieces.clear()
         looks.clear()
 
@@ -93,33 +124,41 @@ def page_blocks(html: str | None) -> list[Block]:
             continue
         attributes = m[3] or m[6] or ""
         named = [next(filter(None, g), "") for g in _NAMED.findall(attributes)] if "=" in attributes else []
-        words = {w for n in named for w in re.split(r"[^a-z0-9]+", n.lower())}
-        aside = name in _ASIDE or not words.isdisjoint(_ASIDE_WORDS) or bool(attributes and _HIDDEN.search(attributes))
+        names = [w for n in named for w in n.lower().split()]
+        # Some sites wrap the whole page in a form.
+        doubtful = name in ("form", "header") or (name not in _ARTICLES and _marks(names, _ASIDE_WORDS))
+        aside = (name in _ASIDE and name != "form") or bool(attributes and _HIDDEN.search(attributes))
         if name in _EMPTY:
             pieces.append(" ")
             if name == "hr":
                 flush()
             continue
-        if name not in _BLOCKS and not aside:
+        if name not in _BLOCKS and not aside and not doubtful:
             looks.append(name)
             continue
         flush()
         if name == "body":
             del stack[1:]
-            aside = False
+            aside = doubtful = False
         elif name in _BLOCKS:
             close("p", "article aside body blockquote button div footer form header li main nav section table td th")
         if name in _SIBLINGS:
             close(name, _SIBLINGS[name])
         above = stack[-1]
-        part = above.part
-        if aside or (name == "header" and part == BODY):
-            part = ASIDE
-        elif part == BODY and name in ("article", "main"):
-            part = ARTICLE
+        if name == "header":
+            # The heading of an article belongs to it.
+            doubtful = _marks(names, _ASIDE_WORDS) or not any(e.name in _ARTICLES for e in stack)
+        if told and name != "body" and _marks(names, _OTHERS_WORDS):
+            aside = True
         label = f"{name}.{'.'.join(named[0].split())}" if named else name
-        stack.append(_Element(name, part, f"{above.branch}/{label}"))
+        stack.append(_Element(name, above, f"{above.branch}/{label}", aside, doubtful))
+        elements.append(stack[-1])
+        if name in _ARTICLES and not any(e.aside for e in stack):
+            for e in stack:
+                e.encloses = True
     if at < len(html):
         pieces.append(unescape(html[at:]))
     flush()
-    return blocks
+    for element in elements:
+        element.settle()
+    return [Block(e.part, e.branch, look, text) for e, look, text in blocks]

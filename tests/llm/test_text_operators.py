@@ -185,6 +185,24 @@ def test_copies_of_a_page_leave_articles_whole(spark):
     assert found[1001] == "Title 1001\n\nText 1001"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="content no-sidebar"><p>Text</p></div>',
+        '<main class="has-comments"><p>Text</p></main>',
+        '<article class="post category-social"><p>Text</p></article>',
+        '<article class="social"><header><p>Text</p></header></article>',
+        '<div class="widget"><p>Menu</p><article><p>Text</p></article></div>',
+        '<form id="page"><main><p>Text</p></main></form>',
+        '<article><p>Text</p></article><div id="comments"><article class="comment"><p>Reply</p></article></div>',
+        '<main><p>Text</p><div class="ad-banner"><p>Buy</p></div><ol class="comments"><li><article>Reply</article></ol></main>',
+    ],
+)
+def test_names_put_no_article_aside(html):
+    blocks = page_blocks(html)
+    assert [b.text for b in blocks if b.part == max(b.part for b in blocks)] == ["Text"]
+
+
 def test_page_blocks_survive_broken_markup():
     for html in ("<", "<a <b> x", "<p title='a>b'>x</p", "</p></div>x<!-- never closed", "<script>never closed", "<a href='x>y"):
         assert isinstance(page_blocks(html), list)
