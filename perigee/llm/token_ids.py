@@ -2,7 +2,8 @@
 
 Tokenizers split a text at blanks before they merge, so the ids of a text
 are the ids of its words in a row.  A batch is cut into words with array
-operations, and only words not met before go to the tokenizer.
+operations, and only words not met before go to the tokenizer.  Texts
+that contain an added token, such as ``<|endoftext|>``, go there whole.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from perigee.llm.worker import worker_store
@@ -61,7 +63,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.added = list(self.tokenizer.get_added_tokens_decoder().values())
         self.letters = _byte_letters()
         #: Words remembered, in two generations: the old one goes when the young one is full.
         self.young: dict[str, bytes] = {}
@@ -96,9 +98,32 @@ class WordTokenizer:
         self._learn(new)
         return [young[w] for w in words]
 
+    def _with_added_token(self, texts: pa.Array) -> np.ndarray:
+        """Which texts contain an added token, as written or, where the tokenizer looks for it there, in normal form."""
+        found = np.zeros(len(texts), bool)
+        for token in self.added:
+            found |= pc.match_substring(texts, token.content).to_numpy(zero_copy_only=False)
+        normalizer, later = self.tokenizer.normalizer, [t.content for t in self.added if t.normalized]
+        if normalizer and later:
+            forms = [normalizer.normalize_str(t) for t in texts.to_pylist()]
+            later = [normalizer.normalize_str(t) for t in later]
+            found |= np.array([any(t in form for t in later) for form in forms], bool)
+        return found
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text starts (one more entry than texts); null is empty."""
         texts = pa.array(texts.fill_null(""), pa.large_string())
+        whole = self._with_added_token(texts)
+        if not whole.any():
+            return self._encode_words(texts)
+        ids, starts = self._encode_words(pc.if_else(pa.array(whole), pa.scalar("", pa.large_string()), texts))
+        own = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.filter(pa.array(whole)).to_pylist()]
+        sizes = np.zeros(len(texts), np.int64)
+        sizes[whole] = [len(i) for i in own]
+        ids = np.insert(ids, np.repeat(starts[:-1], sizes), np.concatenate(own).astype(ids.dtype))
+        return ids, starts + np.append(0, np.cumsum(sizes))
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: offsets[-1]]
         cuts = word_cuts(data, offsets)

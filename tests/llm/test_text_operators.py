@@ -14,6 +14,7 @@ from perigee.llm.page_blocks import page_blocks
 from perigee.llm.site_style_tree import main_text
 from perigee.llm.text_counts import count_text
 from perigee.llm.token_ids import WordTokenizer
+from tokenizers import Tokenizer
 
 WORDS = "amber birch cedar delta ember fjord grove heron inlet jetty knoll larch maple north olive".split()
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -91,8 +92,9 @@ def test_word_tokenizer_equals_whole_text(file):
     texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(5000)]
     ids, starts = own.encode(pa.array([None, *texts]))
     assert starts[1] == 0
+    plain = Tokenizer.from_file(os.path.join(TOKENIZERS, file))
     for text, a, b in zip(texts, starts[1:], starts[2:]):
-        assert ids[a:b].tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
 def test_simple8b_round_trip():
@@ -109,8 +111,7 @@ def test_token_files_round_trip(spark, odd_docs, tmp_path):
     docs, texts = odd_docs
     file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     token_files.write_token_files(docs, str(tmp_path / "ids"), file, end_id=2)
-    with open(file, encoding="utf-8") as f:
-        tokenizer = WordTokenizer(f.read()).tokenizer
+    tokenizer = Tokenizer.from_file(file)
     before = 0
     for row in sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect()):
         ids = np.array([*tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 2], "<u4")
