@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perigee.llm import simple8b
-from perigee.llm.token_ids import slices, worker_tokenizer
+from perigee.llm.token_ids import checksum_ids, slices, worker_tokenizer
 from perigee.sources.tables import ensure_checkpoint_dir, read_table
 
 ROW = "doc_id long, file int, file_start long, n_tokens long, words binary, block_words array<int>, escapes binary"
@@ -75,8 +74,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        crcs = []
+    for batch in (part for whole in batches for part in slices(whole, whole.schema.get_field_index("words"))):
         sizes = batch.column("n_tokens").to_numpy()
         words = np.frombuffer(b"".join(batch.column("words").to_pylist()), "<u8")
         escapes = np.frombuffer(b"".join(batch.column("escapes").to_pylist()), "<u8")
@@ -85,12 +83,13 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         inner = batch.column("block_words").flatten().to_numpy()
         at = np.append(inner + np.repeat(np.cumsum(lengths) - lengths, blocks), len(words))
         edges = np.append(0, np.cumsum(sizes))
-        ids = simple8b.decode(words, at, np.diff(simple8b.block_bounds(edges)), escapes).astype("<u4")
-        for a, b in zip(edges.tolist(), edges[1:].tolist()):
-            crcs.append(zlib.crc32(ids[a:b]))
+        ids = simple8b.decode(words, at, np.diff(simple8b.block_bounds(edges)), escapes).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "file", "file_start")), pa.array(np.diff(edges), pa.int64()), pa.array(crcs, pa.int64())],
-            ["doc_id", "file", "file_start", "n_tokens", "ids_crc32"],
+            [
+                *(batch.column(c) for c in ("doc_id", "file", "file_start", "n_tokens")),
+                pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids)),
+            ],
+            ["doc_id", "file", "file_start", "n_tokens", "ids"],
         )
 
 
@@ -98,22 +97,22 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode token files into one row per document.
 
     Columns: ``doc_id, start`` (ids of all documents before it), ``n_tokens``
-    and ``ids_crc32`` (of its ids as little-endian unsigned 32-bit numbers).
+    and ``ids``.
     """
     stored = spark.read.parquet(path)
     # One row per file: a small table.
     files = stored.groupBy("file").agg(F.sum("n_tokens").alias("held"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
-    decoded = stored.mapInArrow(_decode_batches, "doc_id long, file int, file_start long, n_tokens long, ids_crc32 long")
+    decoded = stored.mapInArrow(_decode_batches, "doc_id long, file int, file_start long, n_tokens long, ids array<int>")
     return decoded.join(F.broadcast(files), "file").select(
-        "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids_crc32"
+        "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids"
     )
 
 
 def token_file_digest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write all documents as token files and report what they hold when read back."""
+    """Write all documents as token files and report what they hold when read back, with a checksum for the ids."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
     write_token_files(read_table(spark, data_dir, "documents"), path, os.path.join(folder, "word_bpe_49k.json"), end_id=2)
-    return read_token_files(spark, path)
+    return checksum_ids(read_token_files(spark, path))

@@ -13,7 +13,7 @@ from perigee.llm import pii, quality_classifier, quality_rules, repeated_passage
 from perigee.llm.page_blocks import page_blocks
 from perigee.llm.site_style_tree import main_text
 from perigee.llm.text_counts import count_text
-from perigee.llm.token_ids import WordTokenizer
+from perigee.llm.token_ids import WordTokenizer, checksum_ids
 from tokenizers import Tokenizer
 
 WORDS = "amber birch cedar delta ember fjord grove heron inlet jetty knoll larch maple north olive".split()
@@ -114,11 +114,20 @@ def test_token_files_round_trip(spark, odd_docs, tmp_path):
     tokenizer = Tokenizer.from_file(file)
     before = 0
     for row in sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect()):
-        ids = np.array([*tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 2], "<u4")
-        assert (row.start, row.n_tokens, row.ids_crc32) == (before, len(ids), zlib.crc32(ids.tobytes()))
+        ids = [*tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 2]
+        assert (row.start, row.n_tokens, row.ids) == (before, len(ids), ids)
         before += len(ids)
 
 
+def test_checksum_takes_the_place_of_ids(spark):
+    rows = spark.createDataFrame([(1, [7, 70000], 5), (2, [], 6)], "doc_id long, ids array<int>, start long")
+    found = checksum_ids(rows).orderBy("doc_id").collect()
+    assert [r.asDict() for r in found] == [
+        {"doc_id": 1, "ids_crc32": zlib.crc32(np.array([7, 70000], "<u4").tobytes()), "start": 5},
+        {"doc_id": 2, "ids_crc32": 0, "start": 6},
+    ]
+
+
 def test_counts_of_words_and_lines():
     counts, _ = count_text("a b c x a b c\n \nsame line\nsame line\n#é|")
     assert counts == (12, 7 + 16 + 3, 2, 1, 6)
