@@ -31,7 +31,21 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _URL = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+(:[0-9]+)?([/?#][^\s<>\"']*)?")
-_ACCOUNT = re.compile(r"(?:\s?(?:no\.?|number|id))?\s?[:=#]\s?([A-Z]{0,4}[0-9][A-Z0-9 -]{5,32}[A-Z0-9])")
+#: What may stand between a cue and its value; group 1 is the separator, a blank at least.
+_LEAD = re.compile(r"\.?(?:\s?(?:no|number|id)\b\.?)?(\s?[:=#]\s?|\s)", re.I)
+_ACCOUNT = re.compile(r"[A-Z]{0,4}[0-9][A-Z0-9 -]{5,32}[A-Z0-9]")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9])+")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 def _anchors() -> ahocorasick.Automaton:
@@ -40,8 +54,7 @@ def _anchors() -> ahocorasick.Automaton:
         for cue in cues:
             found.add_word(cue, (kind, len(cue)))
     for cue in CUES:
-        for spelled in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(spelled, ("account", len(spelled)))
+        found.add_word(cue, ("account", len(cue)))
     found.make_automaton()
     return found
 
@@ -57,6 +70,30 @@ def _small(part: str) -> bool:
     return len(part) <= 3 and int(part or 0) <= 255
 
 
+def _iban_end(text: str, start: int) -> int | None:
+    """End of the IBAN at ``start``, if its country's length and its check digits hold."""
+    m = _IBAN.match(text, start)
+    length = IBAN_LENGTHS.get(text[start : start + 2])
+    if not m or not length:
+        return None
+    places = [i for i in range(start, m.end()) if text[i] not in " -"][:length]
+    code = "".join(text[i] for i in places)
+    if len(code) < length or int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 != 1:
+        return None
+    return places[-1] + 1
+
+
+def _account(text: str, cue: int, after: int) -> tuple[int, int] | None:
+    """The value that belongs to the cue at ``cue``, which ends at ``after``."""
+    lead = _LEAD.match(text, after)
+    if not lead or (lead[1].isspace() and cue and text[cue - 1].isalnum()):
+        return None
+    if end := _iban_end(text, lead.end()):
+        return lead.end(), end
+    m = _ACCOUNT.match(text, lead.end())
+    return m.span() if m else None
+
+
 def find_spans(text: str | None, anchors: ahocorasick.Automaton) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all personal data in a text, by start, then kind; offsets in code points.
 
@@ -71,7 +108,9 @@ def find_spans(text: str | None, anchors: ahocorasick.Automaton) -> list[tuple[i
         if valid:
             spans.append((start, end, kind))
 
-    for last, (anchor, width) in anchors.iter(text or ""):
+    text = text or ""
+    # Cues count in any case. Lower case keeps all offsets but for the dotted capital I, which would become two characters.
+    for last, (anchor, width) in anchors.iter(text.replace("\u0130", "_").lower()):
         at = last - width + 1
         if anchor == "digit":
             if at >= reach["ip"]:
@@ -92,10 +131,10 @@ def find_spans(text: str | None, anchors: ahocorasick.Automaton) -> list[tuple[i
             if m := _PHONE.match(text, at):
                 settle("phone", at, m.end(), 9 <= sum(c.isdigit() for c in m.group()) <= 15)
         elif anchor == "url":
-            if at >= reach["url"] and (m := _URL.match(text, last + 1)):
+            if at >= reach["url"] and text.startswith(SCHEMES, at) and (m := _URL.match(text, last + 1)):
                 settle("url", at, m.end(), True)
-        elif at >= reach["account"] and (m := _ACCOUNT.match(text, last + 1)):
-            settle("account", m.start(1), m.end(1), sum(c.isdigit() for c in m.group(1)) >= 6)
+        elif at >= reach["account"] and (span := _account(text, at, last + 1)):
+            settle("account", *span, sum(c.isdigit() for c in text[slice(*span)]) >= 6)
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -56,6 +56,26 @@ def test_personal_data_matches_patterns(odd_docs):
     assert redacted[9].startswith("mail <email>, <phone>, host 10.0.0.256 or <ip>, card <card>;")
 
 
+@pytest.mark.parametrize(
+    ("text", "value"),
+    # Made up for the test: example numbers that belong to nobody.
+    [
+        ("IBAN DE89 3704 0044 0532 0130 00 BIC X", "DE89 3704 0044 0532 0130 00"),
+        ("iban: MT84 MALT 0110 0001 2345 MTLC AST0 01S, paid", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
+        ("\u0130 account number 12345678.", "12345678"),
+        ("Passport No. AB1234567", "AB1234567"),
+        ("Customer ID: 12345678", "12345678"),
+        ("LICENSE NO. 7654321", "7654321"),
+        ("acct=12345678", "12345678"),
+        ("an accountant 12345678, HTTP://a.example", None),
+        ("the account of 12345678", None),
+    ],
+)
+def test_account_numbers_after_cues(text, value):
+    found = [text[a:b] for a, b, _ in pii.find_spans(text, pii._anchors())]
+    assert found == ([value] if value else [])
+
+
 def test_email_scan_equals_regular_expression():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     anchors = pii._anchors()
