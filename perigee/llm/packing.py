@@ -21,14 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.llm.token_ids import checksum_ids, slices, worker_tokenizer
+from perigee.llm.token_ids import checksum_ids, encode_slices
 from perigee.sources.tables import materialize, read_table
 
 #: Ids are kept as their low and high 16 bits: with usual vocabularies the high ones are all zero and take no room.
 PIECES = "doc_id long, piece int, start long, length long, low binary, high binary"
 PACKED = "doc_id long, piece int, start long, length long, ids array<int>, sequence_id long, offset long"
-#: Bytes of text tokenized at a time, and pieces handed on at a time.
-TEXT_BYTES = 2 << 20
+#: Pieces handed on at a time.
 PIECE_ROWS = 1000
 
 
@@ -54,26 +53,23 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, end_id: int, most: int) ->
     """Tokenize each text, end it with ``end_id`` and cut what is longer than ``most`` ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = worker_tokenizer(vocabulary)
-        for whole in batches:
-            for batch in slices(whole, 1, TEXT_BYTES):
-                ids, starts = tokenizer.encode(batch.column(1))
-                ids = np.insert(ids, starts[1:], end_id)
-                sizes = np.diff(starts) + 1
-                rows = [
-                    (doc_id, i, start, length)
-                    for doc_id, size in zip(batch.column(0).to_pylist(), sizes.tolist())
-                    for i, (start, length) in enumerate(pieces_of(size, most))
-                ]
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-                # Pieces follow each other as the ids do.
-                edges = pa.py_buffer(np.append(0, 2 * np.cumsum(columns[3].to_numpy())).astype(np.int32))
-                halves = [
-                    pa.Array.from_buffers(pa.binary(), len(rows), [None, edges, pa.py_buffer(half.astype("<u2"))])
-                    for half in (ids & 0xFFFF, ids >> 16)
-                ]
-                yield pa.RecordBatch.from_arrays([*columns, *halves], ["doc_id", "piece", "start", "length", "low", "high"])
+        for doc_ids, ids, starts in encode_slices(batches, vocabulary):
+            ids = np.insert(ids, starts[1:], end_id)
+            sizes = np.diff(starts) + 1
+            rows = [
+                (doc_id, i, start, length)
+                for doc_id, size in zip(doc_ids.to_pylist(), sizes.tolist())
+                for i, (start, length) in enumerate(pieces_of(size, most))
+            ]
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+            # Pieces follow each other as the ids do.
+            edges = pa.py_buffer(np.append(0, 2 * np.cumsum(columns[3].to_numpy())).astype(np.int32))
+            halves = [
+                pa.Array.from_buffers(pa.binary(), len(rows), [None, edges, pa.py_buffer(half.astype("<u2"))])
+                for half in (ids & 0xFFFF, ids >> 16)
+            ]
+            yield pa.RecordBatch.from_arrays([*columns, *halves], ["doc_id", "piece", "start", "length", "low", "high"])
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, PIECES)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perigee.llm import simple8b
-from perigee.llm.token_ids import checksum_ids, slices, worker_tokenizer
+from perigee.llm.token_ids import checksum_ids, encode_slices, slices
 from perigee.sources.tables import ensure_checkpoint_dir, read_table
 
 ROW = "doc_id long, file int, file_start long, n_tokens long, words binary, block_words array<int>, escapes binary"
@@ -60,14 +60,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         vocabulary = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, file, before = worker_tokenizer(vocabulary), TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for batch in slices(whole, 1):
-                ids, starts = tokenizer.encode(batch.column(1))
-                ids = np.insert(ids.astype(np.uint64), starts[1:], end_id)
-                starts = starts + np.arange(len(starts))
-                yield _encode_batch(batch.column(0), ids, starts, file, before)
-                before += len(ids)
+        file, before = TaskContext.get().partitionId(), 0
+        for doc_ids, ids, starts in encode_slices(batches, vocabulary):
+            ids = np.insert(ids.astype(np.uint64), starts[1:], end_id)
+            starts = starts + np.arange(len(starts))
+            yield _encode_batch(doc_ids, ids, starts, file, before)
+            before += len(ids)
 
     ordered = docs.select("doc_id", F.col("text").cast("string").alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, ROW).write.parquet(path)

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from perigee.llm.worker import worker_store
 
 #: Words remembered per generation; two generations are kept in each worker.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
+#: Bytes of text tokenized at a time.
+TEXT_BYTES = 2 << 20
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LETTER = np.zeros(256, bool)
@@ -69,17 +71,31 @@ class WordTokenizer:
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Give back the memory of all words."""
+        self.young, self.old = {}, {}
+        pa.default_memory_pool().release_unused()
+
     def _learn(self, words: list[str]) -> None:
         """Tokenize unseen words; those of letters only are one unit, which the merge model takes directly."""
         plain = [w for w in words if w.removeprefix(" ").isalpha()]
         forms = plain
         if plain and self.tokenizer.normalizer:
-            forms = self.tokenizer.normalizer.normalize_str(" ".join(w.removeprefix(" ") for w in plain)).split(" ")
-        merge, letters = self.tokenizer.model.tokenize, self.letters
+            forms = self.tokenizer.normalizer.normalize_str(" ".join([w.removeprefix(" ") for w in plain])).split(" ")
+        merge, blank, letters = self.tokenizer.model.tokenize, self.letters[0x20], self.letters
+        known, ends, ids = [], [0], []
         for word, form in zip(plain, forms, strict=True):
-            if form.removeprefix(" ").isalpha():
-                spelled = form.encode().decode("latin-1").translate(letters)
-                self.young[word] = array("I", [t.id for t in merge(spelled)]).tobytes()
+            if not form.removeprefix(" ").isalpha():
+                continue
+            if form.isascii():
+                form = blank + form[1:] if form[0] == " " else form
+            else:
+                form = form.encode().decode("latin-1").translate(letters)
+            ids += [t.id for t in merge(form)]
+            known.append(word)
+            ends.append(4 * len(ids))
+        coded = array("I", ids).tobytes()
+        self.young.update({w: coded[i:j] for w, i, j in zip(known, ends, ends[1:])})
         for word in words:
             if word not in self.young:
                 self.young[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
@@ -151,6 +167,24 @@ def worker_tokenizer(vocabulary: str) -> WordTokenizer:
     return store[key]
 
 
+def encode_slices(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Tokenize ``doc_id, text`` batches a bounded piece of text at a time: the doc_ids, all ids in a row, and where each text starts.
+
+    Neither words nor texts are held longer than the task needs them.
+    """
+    tokenizer = worker_tokenizer(vocabulary)
+    try:
+        for batch in batches:
+            for part in slices(batch, 1, TEXT_BYTES):
+                own_ids = part.column(0).take(pa.array(np.arange(len(part))))  # a copy, which does not keep the texts alive
+                coded = tokenizer.encode(part.column(1))
+                part = None
+                yield own_ids, *coded
+            batch = None
+    finally:
+        tokenizer.forget()
+
+
 def slices(batch: pa.RecordBatch, text_column: int, most_bytes: int = 8 << 20):
     """Cut a batch into row ranges of bounded text; a single longer text stands alone."""
     sizes = np.asarray(pa.compute.binary_length(batch.column(text_column)).fill_null(0))
