@@ -30,6 +30,8 @@ LONGEST = 5
 #: Text handled at a time, and hashed sequences summed up before they are handed on.
 CHUNK_BYTES = 4 << 20
 HELD_SEQUENCES = 4 << 20
+#: Distinct counted sequences that a task holds.
+HELD_ROWS = 500_000
 #: Text per hash partition; about 13 million sequences.
 PARTITION_BYTES = 16 << 20
 #: Bits of the map of surviving hashes that every task gets, whatever the size of the corpus: 16 MB.
@@ -226,6 +228,29 @@ def surviving_hashes(texts: DataFrame, min_count: int, total_bytes: int) -> tupl
     return found.ravel(), bits
 
 
+def _combined(batches: Iterator[pa.RecordBatch], most: int = HELD_ROWS) -> Iterator[pa.RecordBatch]:
+    """Add up counts of equal sequences across a task's chunks; over ``most`` distinct ones are handed on early."""
+    held: list[pa.RecordBatch] = []
+
+    def add_up() -> pa.Table:
+        summed = pa.Table.from_batches(held).group_by(["lang", "length", "phrase"]).aggregate([("f", "sum")])
+        return summed.select(["lang", "length", "phrase", "f_sum"]).rename_columns(["lang", "length", "phrase", "f"])
+
+    rows = 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= 2 * most:
+            summed = add_up().to_batches()
+            rows = sum(map(len, summed))
+            if rows > most:
+                yield from summed
+                summed, rows = [], 0
+            held = summed
+    if held:
+        yield from add_up().to_batches(max_chunksize=100_000)
+
+
 def count_sequences(texts: DataFrame, min_count: int) -> DataFrame:
     """``lang, length, phrase, f`` of every sequence of up to five words with ``min_count`` or more occurrences.
 
@@ -236,6 +261,9 @@ def count_sequences(texts: DataFrame, min_count: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(found)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _combined(chunk_counts(batches))
+
+    def chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         survivors = shared.value
 
         def rows(lang: str, length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:

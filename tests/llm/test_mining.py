@@ -44,6 +44,7 @@ def talk(spark):
 
 def test_phrases_equal_plain_counts(talk, monkeypatch):
     monkeypatch.setattr(phrases, "PARTITION_BYTES", 1 << 12)
+    monkeypatch.setattr(phrases, "CHUNK_BYTES", 1 << 10)
     rows = [(r["lang"], r["text"]) for r in talk.collect()]
     expected = _phrases_by_counting(rows, 8)
     assert len(expected) > 50
