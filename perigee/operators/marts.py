@@ -25,8 +25,9 @@ def size_band(diameter: str = "est_diameter_mean_m") -> Column:
 
 
 def size_bin(diameter: str = "est_diameter_mean_m", width: int = 50, top: int = 1000) -> Column:
-    """Lower edge of the 50 m bin; everything from 1000 m up is bin 1000."""
-    d = F.col(diameter)
+    """Lower edge of the 50 m bin; everything from 1000 m up is bin 1000, and what no whole number holds the lowest bin."""
+    lowest = -(2**31 // width) * width
+    d = F.greatest(F.col(diameter), F.when(F.col(diameter).isNotNull(), F.lit(float(lowest))))
     return F.when(d >= top, F.lit(top)).otherwise(F.floor(d / width) * width).cast("int")
 
 

@@ -176,8 +176,7 @@ def approx_risk_percentiles(risk: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: i
         F.count(F.lit(1)).cast("long").alias("n"),
         F.percentile_approx("risk_score", list(probs), accuracy).alias("_q"),
     )
-    return est.select(
-        F.posexplode("_q").alias("_i", "value_est"), "n"
-    ).select(
-        F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("percentile"), "n", "value_est"
+    # Without any score there is still a row for every percentile.
+    return est.select("n", "_q", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "percentile")).select(
+        "percentile", "n", F.get("_q", F.col("_i")).alias("value_est")
     )

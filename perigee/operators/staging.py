@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from perigee.config import DEFAULT, Window
 from perigee.functions.columns import finite_double, iso_date, json_true, mean_of_present, redact_keys
-from perigee.sources.feed import parse_pages
+from perigee.sources.feed import dated_members, parse_pages
 
 POSITION = ["page_id", "day_pos", "listing_pos", "approach_pos"]
 FEED_ORDER = ["fetched_at", "page_id", "day_pos", "listing_pos", "approach_pos"]
@@ -61,7 +61,7 @@ def flatten_pages(parsed: DataFrame, page_columns: Sequence[str] = ()) -> DataFr
     # push it below the page spread, which would parse every body twice.
     # Unreadable pages have no day map and yield no rows.
     page = ["page_id", "fetched_at", *page_columns]
-    days = parsed.select(*page, F.posexplode_outer("days").alias("day_pos", "day_key", "listings"))
+    days = parsed.select(*page, F.posexplode_outer(dated_members("days")).alias("day_pos", "day_key", "listings"))
     if not page_columns:
         days = days.where(F.col("day_pos").isNotNull())
     listings = days.select(*page, "day_pos", "day_key", F.posexplode_outer("listings").alias("listing_pos", "l"))

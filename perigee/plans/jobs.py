@@ -1,14 +1,16 @@
 """Jobs that write tables, in the order a full run executes them.
 
 ingest -> stage -> quality -> warehouse -> risk -> stats -> anomalies ->
-export.  Every job replaces its tables (``mode("overwrite")``), so rerunning
-it on the same input gives the same tables, and each job after staging
-reads the staged table written before it rather than the raw pages.
+export.  Every job replaces its tables in one step (see
+:func:`perigee.plans.sinks.write_table`), so rerunning it on the same input
+gives the same tables, and each job after staging reads the staged table
+written before it rather than the raw pages.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from perigee.operators import anomaly, hazard_model as model, history, marts, qu
 from perigee.operators.staging import STAGED_COLUMNS
 from perigee.plans import sinks
 from perigee.plans.landing import Landing
-from perigee.sources import feed, ledger, tables
+from perigee.sources import feed, ingest, ledger, tables
 
 STAGED_TABLE = "stg_approaches"
 
@@ -55,6 +57,61 @@ def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFra
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+# --- fetching --------------------------------------------------------------
+
+
+def fetch_recorded(spark: SparkSession, data_dir: str, landing_dir: str, max_attempts: int = ingest.MAX_ATTEMPTS) -> DataFrame:
+    """Fetch every run's missing chunks from the recorded service into ``landing_dir``; return the log of requests.
+
+    Chunks that still lack pages are written to the table ``unfinished_chunks``.
+    Called again with the same folder after a stop, it goes on from there.
+    """
+    pages = tables.read_table(spark, data_dir, "feed_pages")
+    last = pages.agg(F.max("fetched_at")).first()[0] or dt.datetime(2000, 1, 1)
+    service = ingest.RecordedService(tables.read_table(spark, data_dir, "service_replies"), last + dt.timedelta(hours=1))
+    log = ingest.ingest_feed(spark, tables.ingest_runs(spark, data_dir), pages, service, landing_dir, "", max_attempts=max_attempts)
+    sinks.write_table(ingest.unfinished_chunks(log, max_attempts), _root(spark), "unfinished_chunks")
+    return log
+
+
+def new_landing(spark: SparkSession) -> str:
+    """A fresh folder for fetched pages and their requests."""
+    return f"{_root(spark)}/landing-{uuid.uuid4().hex}"
+
+
+def landed_pages(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
+    """The pages of both landing folders, which may repeat."""
+    pages = tables.read_table(spark, data_dir, "feed_pages")
+    if not tables.path_exists(spark, f"{landing_dir}/feed_pages.parquet"):
+        return pages
+    return pages.unionByName(tables.read_table(spark, landing_dir, "feed_pages").select(pages.columns))
+
+
+def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch what the runs are missing; return the chunk pages that landed, without link blocks and api keys."""
+    log = fetch_recorded(spark, data_dir, new_landing(spark))
+    return log.where("landed").select("attempt_id", "run_id", "start_date", "end_date", "page", "fetched_at", "body")
+
+
+def ingest_feed_ledger(spark: SparkSession, data_dir: str, max_attempts: int = ingest.MAX_ATTEMPTS) -> DataFrame:
+    """Fetch what the runs are missing; return every request with its answer."""
+    log = fetch_recorded(spark, data_dir, new_landing(spark), max_attempts)
+    return log.select(
+        "run_id", "chunk_no", "page", "attempt_no", "reply_id", "http_status", "elapsed_ms", "error_text", "landed", F.col("body").alias("body_clean")
+    )
+
+
+def fetch_and_stage(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Fetch what the runs are missing, then stage old and new pages together; return the staged table's rows.
+
+    ``landing_dir`` may be the folder of an earlier call that was stopped.
+    """
+    landing_dir = landing_dir or new_landing(spark)
+    fetch_recorded(spark, data_dir, landing_dir)
+    pages = tables.spread_rows(landed_pages(spark, data_dir, landing_dir), "page_id")
+    return sinks.write_table(staging.staged_with_order(pages), _root(spark), STAGED_TABLE).select(*STAGED_COLUMNS)
+
+
 # --- staging ---------------------------------------------------------------
 
 
@@ -103,6 +160,31 @@ def stage_feed(spark: SparkSession, data_dir: str, params: Params = DEFAULT) ->
         return stage_summary(pages, sinks.write_table(fresh, root, STAGED_TABLE))
 
 
+def stage_feed_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the same landing again and again, once stopped while it writes, and compare what readers find.
+
+    Returns every distinct row of the staged table with how often it was
+    there after the first run (``copies_first``), after the second
+    (``copies_again``), and after a stopped run and another full one
+    (``copies_recovered``).
+    """
+    root = _root(spark)
+
+    def staged_again() -> DataFrame:
+        stage_feed(spark, data_dir)
+        return sinks.read_written(spark, root, STAGED_TABLE)
+
+    reads = {"copies_first": staged_again(), "copies_again": staged_again()}
+    # What a stopped run leaves behind: some of the table's files.
+    sinks.write_part(reads["copies_again"].where(F.pmod(F.xxhash64("neo_id"), F.lit(2)) == 0), root, STAGED_TABLE)
+    reads["copies_recovered"] = staged_again()
+    found = None
+    for name, read in reads.items():
+        marked = read.select(*STAGED_COLUMNS, *[F.lit(int(other == name)).alias(other) for other in reads])
+        found = marked if found is None else found.unionByName(marked)
+    return found.groupBy(*STAGED_COLUMNS).agg(*[F.sum(name).alias(name) for name in reads])
+
+
 def write_quarantine(land: Landing) -> DataFrame:
     return sinks.write_table(feed.quarantine_pages(land.pages), _root(land.spark), "quarantine_pages")
 
@@ -310,8 +392,6 @@ def run_all(
     if pending.limit(1).count() > 0:
         if transport is None:
             raise RuntimeError("chunks are missing from the landing and no feed transport was given")
-        from perigee.sources import ingest
-
         run = ingest.new_run(spark, int(dt.datetime.now().timestamp()), api_base, params)
         ingest.ingest_feed(spark, run, tables.feed_pages(spark, data_dir), transport, data_dir, api_key, params)
         missing = pending_chunks(spark, data_dir, params).count()

@@ -23,15 +23,46 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{fmt}/{name}"
 
 
+def table_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Finished versions of a written table, oldest first.
+
+    A version is a folder of its own.  Spark puts the success marker there in
+    one step, after all files are in place, so a folder without it is a write
+    that is under way or was stopped.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path(root, name)}/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(str(marker.getPath().getParent()) for marker in found)
+
+
+def _new_version(root: str, name: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    return f"{table_path(root, name)}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def write_part(df: DataFrame, root: str, name: str) -> None:
+    """Leave files of a new version without finishing it, to try what readers do after a stopped write."""
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(_new_version(root, name))
+
+
 def write_table(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace the Parquet table ``name`` under ``root`` and read it back."""
-    path = table_path(root, name)
-    df.write.mode("overwrite").parquet(path)
+    """Write a new version of the table ``name`` under ``root`` and read it back.
+
+    Readers see the version before until the new one is finished, and then
+    the new one whole.  Earlier versions stay readable; they are left to the
+    storage's own clean-up.
+    """
+    path = _new_version(root, name)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def read_written(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """The latest finished version of a written table."""
+    versions = table_versions(spark, root, name)
+    if not versions:
+        raise FileNotFoundError(f"no finished version of {name} under {root}")
+    return spark.read.parquet(versions[-1])
 
 
 def scan_staged(spark: SparkSession, root: str, view: str = "stg_approaches") -> DataFrame:
@@ -72,7 +103,8 @@ def export_table(df: DataFrame, folder: str, name: str, csv_row_limit: int) -> t
     limit), comma-separated with a header; text is not trimmed and quotes
     inside quoted fields are doubled.
     """
-    written = write_table(df, folder, name)
+    df.write.parquet(table_path(folder, name))
+    written = df.sparkSession.read.parquet(table_path(folder, name))
     rows = written.count()
     formats = ["parquet"]
     if rows <= csv_row_limit:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 import uuid
 
 import pandas as pd
@@ -122,6 +123,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def dated_members(days: Column | str) -> Column:
+    """The day map without link blocks, which can stand between the days."""
+    return F.map_filter(days, lambda key, _: key != "links")
+
+
 def _size0(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
@@ -217,6 +223,15 @@ def _sanitize_text(text: str) -> tuple[str, int, int]:
     Text that is not JSON, or nested too deeply to parse, gets the key
     redaction only.
     """
+    usual = sys.getrecursionlimit()
+    sys.setrecursionlimit(max(usual, 2 * text.count("{") + 2 * text.count("[") + 1000))
+    try:
+        return _sanitize_document(text)
+    finally:
+        sys.setrecursionlimit(usual)
+
+
+def _sanitize_document(text: str) -> tuple[str, int, int]:
     counts = [0, 0]
     # Numbers pass through as strings that start with this tag, and lose it and their quotes at the end.
     tag = uuid.uuid4().hex
@@ -292,7 +307,7 @@ def quarantine_from_summary(summary: DataFrame) -> DataFrame:
 
 def _entries(days: Column) -> Column:
     return F.aggregate(
-        F.map_values(days),
+        F.map_values(dated_members(days)),
         F.lit(0).cast("long"),
         lambda acc, day: acc
         + F.coalesce(

@@ -1,31 +1,33 @@
 """Fetching the feed: chunk by chunk, page by page, into the landing tables.
 
 A run's window is split into chunks (see :mod:`perigee.sources.ledger`);
-chunks already landed are skipped unless the run is forced.  Requests go
-out in rounds: page 0 of every chunk first, then the remaining pages each
-first response announced, then retries of failed requests, up to
-``max_attempts`` per page.  Every request becomes one ledger row and every
-successful response one landed page, both with api keys redacted and the
-page without its link blocks.
+chunks already landed are skipped unless the run is forced.  What is
+requested next follows from each answer: a page that landed and names a next
+one leads there, a page that did not land is asked for again, up to
+``max_attempts`` times, and a chunk ends where either runs out.
+
+All chunks move on side by side.  Every step asks for one page of each open
+chunk, lands the answers and only then goes on, so a stopped run loses at
+most the step it was in.  Where a chunk stands is read back from the landing
+tables themselves, so a restart goes on from there.
 
 The transport is injected.  It receives a DataFrame of requests and returns
-one response row per request, so fetching itself runs in the tasks (for
-HTTP, one partition of requests per task) and nothing but per-round counts
-reaches the driver.
+an answer for each, so fetching itself runs in the tasks and nothing but
+counts reaches the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Iterator
 from functools import reduce
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perigee.config import DEFAULT, Params
@@ -33,15 +35,22 @@ from perigee.functions.columns import API_KEY_REPLACEMENT, redact_keys
 from perigee.operators.ranking import number_rows
 from perigee.sources import feed, ledger, tables
 
-REQUEST_COLUMNS = ["request_id", "run_id", "chunk_no", "start_date", "end_date", "page", "attempt", "request_url"]
-RESPONSE_SCHEMA = (
-    "request_id bigint, http_status int, body string, page_count int, requested_at timestamp,"
-    " fetched_at timestamp, elapsed_ms int, error_text string"
+#: Tries of one page before its chunk is given up.
+MAX_ATTEMPTS = 4
+
+REQUESTS = (
+    "attempt_id bigint, run_id bigint, chunk_no int, start_date string, end_date string, page int, attempt_no int, request_url string"
+)
+ANSWERS = (
+    "attempt_id bigint, reply_id bigint, http_status int, body string, requested_at timestamp, fetched_at timestamp,"
+    " elapsed_ms int, error_text string"
 )
+#: One row per request: what was asked, what came back, whether a page landed and whether another follows it.
+LOG = f"{REQUESTS}, {ANSWERS.removeprefix('attempt_id bigint, ')}, landed boolean, more boolean"
 
 
 class Transport(Protocol):
-    """Answers a DataFrame of requests with one response row per request."""
+    """Answers a DataFrame of requests; a request without an answer counts as timed out."""
 
     def respond(self, requests: DataFrame) -> DataFrame: ...
 
@@ -49,8 +58,7 @@ class Transport(Protocol):
 class HttpTransport:
     """GET each request URL from the tasks with a timeout.
 
-    The page count comes from the response's ``page.total_pages`` when it
-    has one, else 1.  A timeout or connection failure gives a NULL status.
+    A timeout or connection failure gives a NULL status.
     """
 
     def __init__(self, timeout_s: float = 60.0):
@@ -59,72 +67,122 @@ class HttpTransport:
     def respond(self, requests: DataFrame) -> DataFrame:
         timeout_s = self.timeout_s
 
-        def fetch(batches):
-            for pdf in batches:
-                out = []
-                for rid, url in zip(pdf["request_id"], pdf["request_url"]):
-                    start = dt.datetime.now()
-                    t0 = time.monotonic()
-                    status, body, error, pages = None, None, None, None
-                    try:
-                        with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                            status = resp.status
-                            body = resp.read().decode("utf-8", errors="replace")
-                    except urllib.error.HTTPError as e:
-                        status, error = e.code, f"{e.code} {e.reason} for url: {url}"
-                    except Exception as e:  # timeouts and connection failures
-                        error = f"{type(e).__name__}: {e} for url: {url}"
-                    if status == 200 and body is not None:
-                        try:
-                            pages = int(json.loads(body).get("page", {}).get("total_pages", 1))
-                        except (ValueError, AttributeError, TypeError):
-                            pages = 1
-                    elapsed = int((time.monotonic() - t0) * 1000)
-                    out.append((rid, status, body, pages, start, dt.datetime.now(), elapsed, error))
-                yield pd.DataFrame(
-                    out,
-                    columns=["request_id", "http_status", "body", "page_count", "requested_at", "fetched_at",
-                             "elapsed_ms", "error_text"],
-                )
-
-        return requests.select("request_id", "request_url").mapInPandas(fetch, RESPONSE_SCHEMA)
-
-
-def request_url(api_base: str):
+        def get(attempt_id: int, url: str) -> tuple:
+            start, clock = dt.datetime.now(), time.monotonic()
+            status, body, error = None, None, None
+            try:
+                with urllib.request.urlopen(url, timeout=timeout_s) as response:
+                    status, body = response.status, response.read().decode("utf-8", errors="replace")
+            except urllib.error.HTTPError as e:
+                status, error = e.code, f"{e.code} {e.reason} for url: {url}"
+            except Exception as e:  # timeouts and connection failures
+                error = f"{type(e).__name__}: {e} for url: {url}"
+            return attempt_id, None, status, body, start, dt.datetime.now(), int((time.monotonic() - clock) * 1000), error
+
+        def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            names = [field.split()[0] for field in ANSWERS.split(", ")]
+            for batch in batches:
+                yield pd.DataFrame([get(*request) for request in zip(batch["attempt_id"], batch["request_url"])], columns=names)
+
+        return requests.select("attempt_id", "request_url").mapInPandas(fetch, ANSWERS)
+
+
+class RecordedService:
+    """Answers from a recording of the service instead of the network.
+
+    The k-th request of a run for a page gets the k-th recorded reply to it,
+    by ``reply_id``.  Replies count as landed after ``since``, in the order
+    of their ids.
+    """
+
+    def __init__(self, replies: DataFrame, since: dt.datetime):
+        asked = ["run_id", "start_date", "end_date", "page"]
+        turn = F.row_number().over(Window.partitionBy(*asked).orderBy("reply_id")).alias("attempt_no")
+        self.turns = tables.materialize(replies.select(*asked, "reply_id", turn), "reply-turns")
+        self.replies, self.since = replies, since
+
+    def respond(self, requests: DataFrame) -> DataFrame:
+        turns = requests.join(self.turns, ["run_id", "start_date", "end_date", "page", "attempt_no"]).select("attempt_id", "reply_id")
+        landed_at = F.timestamp_micros(F.unix_micros(F.lit(self.since).cast("timestamp")) + F.col("reply_id"))
+        return turns.join(self.replies, "reply_id").select(
+            "attempt_id", "reply_id", "http_status", "body", landed_at.alias("requested_at"), landed_at.alias("fetched_at"),
+            "elapsed_ms", "error_text",
+        )
+
+
+def request_url(api_base: Column) -> Column:
     """The feed request URL of a chunk page, with a placeholder for the api key."""
     return F.concat(
-        F.lit(api_base),
-        F.lit("?start_date="),
-        F.date_format("start_date", "yyyy-MM-dd"),
-        F.lit("&end_date="),
-        F.date_format("end_date", "yyyy-MM-dd"),
-        F.lit("&page="),
-        F.col("page").cast("string"),
-        F.lit(f"&{API_KEY_REPLACEMENT}"),
+        api_base, F.lit("?start_date="), F.col("start_date"), F.lit("&end_date="), F.col("end_date"),
+        F.lit("&page="), F.col("page").cast("string"), F.lit(f"&{API_KEY_REPLACEMENT}"),
+    )
+
+
+def _next_requests(last: DataFrame, max_attempts: int) -> DataFrame:
+    """What each chunk asks for after its last request: the next page, the same one again, or nothing."""
+    landed = F.col("landed")
+    going_on = (landed & F.col("more")) | (~landed & (F.col("attempt_no") < max_attempts))
+    return last.where(going_on).select(
+        "run_id", "chunk_no",
+        (F.col("page") + landed.cast("int")).alias("page"), F.when(landed, 1).otherwise(F.col("attempt_no") + 1).alias("attempt_no"),
     )
 
 
-def _respond(transport: Transport, requests: DataFrame, api_key: str) -> DataFrame:
+def _last_requests(spark: SparkSession, out_root: str, plan: DataFrame) -> DataFrame | None:
+    """The last request of every planned chunk that the landing tables know of, None before the first."""
+    if not tables.path_exists(spark, f"{out_root}/fetch_attempts.parquet"):
+        return None
+    runs = plan.select("run_id", "chunk_no", "start_date", "end_date")
+    tried = tables.read_table(spark, out_root, "fetch_attempts").join(runs, ["run_id", "start_date", "end_date"])
+    known = tried.select("run_id", "chunk_no", "page", "attempt_id")
+    if tables.path_exists(spark, f"{out_root}/feed_pages.parquet"):
+        pages = tables.read_table(spark, out_root, "feed_pages").select("attempt_id", F.lit(True).alias("landed"), F.col("page_count").isNull().alias("more"))
+        known = known.join(pages.dropDuplicates(["attempt_id"]), "attempt_id", "left")
+    else:
+        known = known.select("*", F.lit(None).cast("boolean").alias("landed"), F.lit(None).cast("boolean").alias("more"))
+    per_page = known.groupBy("run_id", "chunk_no", "page").agg(
+        F.count_distinct("attempt_id").cast("int").alias("attempt_no"),
+        F.coalesce(F.bool_or("landed"), F.lit(False)).alias("landed"), F.coalesce(F.bool_or("more"), F.lit(False)).alias("more"),
+    )
+    last = per_page.groupBy("run_id", "chunk_no").agg(F.max(F.struct("page", "attempt_no", "landed", "more")).alias("last"))
+    return last.select("run_id", "chunk_no", "last.*")
+
+
+def _ask(transport: Transport, requests: DataFrame, api_key: str) -> DataFrame:
     """Ask the transport with the key filled in; drop links and keys from what comes back before anything is written."""
     keyed = requests.withColumn("request_url", F.replace("request_url", F.lit(API_KEY_REPLACEMENT), F.lit(f"api_key={api_key}")))
     # One slot per task, so that requests go out side by side.
     slots = requests.sparkSession.sparkContext.defaultParallelism
-    answers = transport.respond(keyed.repartition(slots, "request_id"))
-    return answers.withColumn("error_text", redact_keys("error_text")).withColumn("body", feed.sanitized("body"))
-
-
-def _request_rows(todo: DataFrame, api_base: str) -> DataFrame:
-    rid = F.xxhash64("run_id", "chunk_no", "page", "attempt")
-    return todo.select(
-        rid.alias("request_id"),
-        "run_id",
-        "chunk_no",
-        F.date_format("start_date", "yyyy-MM-dd").alias("start_date"),
-        F.date_format("end_date", "yyyy-MM-dd").alias("end_date"),
-        "page",
-        "attempt",
-        request_url(api_base).alias("request_url"),
+    answers = feed.parse_pages(transport.respond(keyed.repartition(slots, "attempt_id")))
+    landed = F.coalesce((F.col("http_status") == 200) & F.col("readable"), F.lit(False))
+    judged = answers.select(
+        "attempt_id", "reply_id", "http_status", F.when(landed, feed.sanitized("body")).alias("body"), "requested_at", "fetched_at",
+        "elapsed_ms", redact_keys("error_text").alias("error_text"), landed.alias("landed"),
+        F.get_json_object("body", "$.links.next").isNotNull().alias("more"),
+    )
+    return requests.join(judged, "attempt_id", "left").withColumns(
+        {"landed": F.coalesce("landed", F.lit(False)), "more": F.coalesce("more", F.lit(False))}
+    )
+
+
+def _land(answered: DataFrame, out_root: str, last_page_id: int) -> int:
+    """Append one step's answers to the landing tables; returns the last page id.
+
+    Pages go first: after a stop between the two, a page is asked for and
+    landed again, as the feed's own pages now and then are, and none is lost.
+    """
+    landed = number_rows(answered.where("landed"), ["fetched_at", "attempt_id"], "_seq")
+    pages = landed.select(
+        (F.lit(last_page_id) + F.col("_seq")).alias("page_id"), "attempt_id", "start_date", "end_date", "page",
+        # How many pages there are shows only at the last one.
+        F.when(~F.col("more"), F.col("page") + 1).alias("page_count"), F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "body",
     )
+    pages.write.mode("append").parquet(f"{out_root}/feed_pages.parquet")
+    asked_at = F.coalesce("requested_at", F.current_timestamp()).cast("timestamp_ntz")
+    answered.select(
+        "attempt_id", "run_id", "start_date", "end_date", "page", asked_at.alias("requested_at"), "http_status", "error_text", "request_url", "elapsed_ms"
+    ).write.mode("append").parquet(f"{out_root}/fetch_attempts.parquet")
+    return last_page_id + answered.where("landed").count()
 
 
 def ingest_feed(
@@ -135,56 +193,44 @@ def ingest_feed(
     out_root: str,
     api_key: str,
     params: Params = DEFAULT,
-    max_attempts: int = 3,
-) -> tuple[DataFrame, DataFrame]:
+    max_attempts: int = MAX_ATTEMPTS,
+) -> DataFrame:
     """Fetch what the runs still need and append it to the landing tables.
 
-    Returns the new ledger rows and the new landed pages.  ``out_root``
-    receives ``fetch_attempts.parquet`` and ``feed_pages.parquet`` folders (appended to).
+    Returns the log of this call's requests (see ``LOG``), bodies without
+    links and keys.  ``out_root`` receives ``fetch_attempts.parquet`` and
+    ``feed_pages.parquet`` folders (appended to); called again after a stop,
+    the run goes on from what they hold.
     """
-    plan = ledger.chunks_to_fetch(runs, landed_pages, params.chunk_days).join(
-        runs.select("run_id", "api_base"), "run_id"
-    )
-    bases = [r["api_base"] for r in plan.select("api_base").distinct().collect()]
+    plan = ledger.chunks_to_fetch(runs, landed_pages, params.chunk_days).join(runs.select("run_id", "api_base"), "run_id")
+    dates = {c: F.date_format(c, "yyyy-MM-dd") for c in ("start_date", "end_date")}
+    plan = tables.materialize(plan.withColumns(dates), "chunks-to-fetch")
     last_id = int(landed_pages.agg(F.max("page_id")).first()[0] or 0)
-    landed = []
-    for base in bases:
-        todo = plan.where(F.col("api_base") == base).select(
-            "run_id", "chunk_no", "start_date", "end_date", F.lit(0).alias("page"), F.lit(1).alias("attempt")
+    first = plan.select("run_id", "chunk_no", F.lit(0).alias("page"), F.lit(1).alias("attempt_no"))
+    earlier = _last_requests(spark, out_root, plan)
+    if earlier is None:
+        todo = first
+    else:
+        earlier = tables.materialize(earlier, "last-requests")
+        todo = _next_requests(earlier, max_attempts).unionByName(first.join(earlier, ["run_id", "chunk_no"], "left_anti"))
+    steps = [spark.createDataFrame([], LOG)]
+    while True:
+        requests = todo.join(plan, ["run_id", "chunk_no"]).select(
+            F.xxhash64("run_id", "start_date", "end_date", "page", "attempt_no").alias("attempt_id"), "run_id", "chunk_no", "start_date", "end_date",
+            "page", "attempt_no", request_url(F.col("api_base")).alias("request_url"),
         )
-        for _ in range(2 * max_attempts):
-            if todo.limit(1).count() == 0:
-                break
-            requests = tables.materialize(_request_rows(todo, base), "requests")
-            responses = tables.materialize(requests.join(_respond(transport, requests, api_key), "request_id"), "responses")
-            # Each round lands at once, so a stopped run resumes from what is missing.
-            landed.append(_land(responses, out_root, last_id))
-            last_id += landed[-1][1].count()
-            ok = responses.where(F.col("http_status") == 200)
-            retry = responses.where(F.coalesce(F.col("http_status") != 200, F.lit(True)) & (F.col("attempt") < max_attempts))
-            # The first page of a chunk announces how many pages it has.
-            more = ok.where((F.col("page") == 0) & (F.col("page_count") > 1)).select(
-                "run_id",
-                "chunk_no",
-                "start_date",
-                "end_date",
-                F.explode(F.sequence(F.lit(1), F.col("page_count") - 1)).alias("page"),
-            )
-            todo = retry.select(
-                "run_id", "chunk_no",
-                F.to_date("start_date").alias("start_date"), F.to_date("end_date").alias("end_date"),
-                "page", (F.col("attempt") + 1).alias("attempt"),
-            ).unionByName(
-                more.select(
-                    "run_id", "chunk_no", F.to_date("start_date").alias("start_date"),
-                    F.to_date("end_date").alias("end_date"), "page", F.lit(1).alias("attempt"),
-                )
-            )
-    if not landed:
-        empty = spark.createDataFrame([], "attempt_id bigint, run_id bigint")
-        return empty, spark.createDataFrame([], "page_id bigint, attempt_id bigint")
-    attempts, pages = (reduce(DataFrame.unionByName, frames) for frames in zip(*landed))
-    return attempts, pages
+        requests = tables.materialize(requests, "requests")
+        if requests.isEmpty():
+            return reduce(DataFrame.unionByName, steps)
+        steps.append(tables.materialize(_ask(transport, requests, api_key), "answers"))
+        last_id = _land(steps[-1], out_root, last_id)
+        todo = _next_requests(steps[-1], max_attempts)
+
+
+def unfinished_chunks(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Chunks that were given up, with the page they still lack and what its last request came to."""
+    given_up = log.where(~F.col("landed") & (F.col("attempt_no") >= max_attempts))
+    return given_up.select("run_id", "chunk_no", "start_date", "end_date", F.col("page").alias("missing_from_page"), "http_status", "error_text")
 
 
 def new_run(spark: SparkSession, run_id: int, api_base: str, params: Params = DEFAULT, force: bool = False) -> DataFrame:
@@ -195,35 +241,3 @@ def new_run(spark: SparkSession, run_id: int, api_base: str, params: Params = DE
         "run_id bigint, started_at timestamp, window_start string, window_end string, chunk_days int,"
         " force boolean, api_base string",
     )
-
-
-def _land(responses: DataFrame, out_root: str, last_page_id: int) -> tuple[DataFrame, DataFrame]:
-    """Append one round of responses to the landing tables."""
-    attempts = responses.select(
-        F.col("request_id").alias("attempt_id"),
-        "run_id",
-        "start_date",
-        "end_date",
-        "page",
-        "requested_at",
-        "http_status",
-        "error_text",
-        "request_url",
-        "elapsed_ms",
-    )
-    landed = responses.where(F.col("http_status") == 200)
-    numbered = number_rows(landed, ["run_id", "fetched_at", "request_id"], "_seq")
-    # Page ids continue after the last landed one and grow with landing time within a run.
-    pages = numbered.select(
-        (F.lit(last_page_id) + F.col("_seq")).alias("page_id"),
-        F.col("request_id").alias("attempt_id"),
-        "start_date",
-        "end_date",
-        "page",
-        "page_count",
-        "fetched_at",
-        "body",
-    )
-    attempts.write.mode("append").parquet(f"{out_root}/fetch_attempts.parquet")
-    pages.write.mode("append").parquet(f"{out_root}/feed_pages.parquet")
-    return attempts, pages

@@ -8,7 +8,7 @@ still has to fetch, redact secrets from the ledger and summarise it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perigee.config import DEFAULT
@@ -49,10 +49,12 @@ def chunk_completion(pages: DataFrame) -> DataFrame:
     For a chunk's date range and a page count n, the chunk is complete once
     every page 0..n-1 of that count has landed; the completion time is the
     latest of those pages' first landings.  The earliest over all n is when
-    the chunk became landed.  All steps are aggregates over page rows.
+    the chunk became landed.  A page without a count of its own landed before
+    the last page showed it, and stands for any count.  All steps are
+    aggregates over page rows.
     """
     parsed = parse_pages(pages).select("start_date", "end_date", "page", "page_count", "fetched_at", "readable")
-    in_range = parsed.where((F.col("page") >= 0) & (F.col("page") < F.col("page_count")))
+    in_range = parsed.where((F.col("page") >= 0) & F.coalesce(F.col("page") < F.col("page_count"), F.lit(True)))
     # Readability enters the aggregate rather than a filter, which the
     # optimizer would push below the parse and so parse twice.
     first_landing = (
@@ -60,7 +62,15 @@ def chunk_completion(pages: DataFrame) -> DataFrame:
         .agg(F.min(F.when(F.col("readable"), F.col("fetched_at"))).alias("first_at"))
         .where(F.col("first_at").isNotNull())
     )
-    per_count = first_landing.groupBy("start_date", "end_date", "page_count").agg(
+    counts = F.collect_set("page_count").over(Window.partitionBy("start_date", "end_date"))
+    counted = first_landing.withColumn("counts", counts).select(
+        "start_date", "end_date", "page", "first_at",
+        F.explode(F.when(F.col("page_count").isNull(), F.col("counts")).otherwise(F.array("page_count"))).alias("page_count"),
+    )
+    counted = counted.where(F.col("page") < F.col("page_count")).groupBy("start_date", "end_date", "page_count", "page").agg(
+        F.min("first_at").alias("first_at")
+    )
+    per_count = counted.groupBy("start_date", "end_date", "page_count").agg(
         F.count(F.lit(1)).alias("pages"), F.max("first_at").alias("complete_at")
     )
     complete = per_count.where(F.col("pages") == F.col("page_count"))

@@ -286,3 +286,20 @@ def test_sanitizing_keeps_values_as_written(spark):
     deep = "[" * 100_000 + "]" * 100_000
     assert feed._sanitize_text(deep) == (deep, 0, 0)
     assert feed._sanitize_text('{"links": NaN}') == ('{"links": NaN}', 0, 0)
+
+
+def test_a_link_block_between_days_is_no_day(spark):
+    days = {"2024-01-02": [listing("1", [approach("2024-01-02", "2024-Jan-02 10:00", "5", "6")])], "2024-01-03": [listing("2", None)]}
+    for links in ({"next": "made-up"}, [listing("9", None)]):
+        body = json.dumps({"near_earth_objects": {"links": links, **days}})
+        page = spark.createDataFrame([(1, dt.datetime(2024, 7, 1), body)], "page_id bigint, fetched_at timestamp_ntz, body string")
+        rows = staging.flatten_feed(page).select("neo_id", "day_pos").collect()
+        assert sorted(map(tuple, rows)) == [("1", 0), ("2", 1)]
+        entries = feed.summarized(feed.parse_pages(page)).select("entries").first()[0]
+        assert entries == 2
+
+
+@pytest.mark.parametrize("depth", [1_200, 4_000])
+def test_links_go_at_any_depth(depth):
+    text = '{"a":' * depth + '{"links":{"x":1},"b":[2]}' + "}" * depth
+    assert feed._sanitize_text(text) == ('{"a":' * depth + '{"b":[2]}' + "}" * depth, 1, 0)

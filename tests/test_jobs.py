@@ -32,6 +32,27 @@ def test_staging_twice_gives_the_same_table(spark, folder):
     assert first["rows_raw"] - first["rows_clean"] == first["rows_removed"]
 
 
+def test_readers_keep_the_finished_version(spark, tmp_path):
+    root = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        sinks.read_written(spark, root, "numbers")
+    open_read = sinks.write_table(spark.range(10), root, "numbers")
+    broken = spark.range(0, 1000, 1, 4).withColumn("id", F.when(F.col("id") == 999, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.write_table(broken, root, "numbers")
+    sinks.write_part(spark.range(500), root, "numbers")
+    assert sinks.read_written(spark, root, "numbers").count() == 10
+    sinks.write_table(spark.range(20), root, "numbers")
+    assert sinks.read_written(spark, root, "numbers").count() == 20 and open_read.count() == 10
+
+
+def test_staging_again_after_a_stop_leaves_the_same_rows(spark, folder):
+    rows = jobs.stage_feed_rerun(spark, folder)
+    copies = rows.select("copies_first", "copies_again", "copies_recovered").distinct().collect()
+    assert [tuple(r) for r in copies] == [(1, 1, 1)]
+    assert _rows(rows.drop("copies_first", "copies_again", "copies_recovered")) == _rows(landing.clean_approaches(spark, folder))
+
+
 def test_csv_only_within_the_limit(spark, tmp_path):
     df = spark.createDataFrame([(i, f' text "{i}" ') for i in range(5)], "id int, label string")
     folder = str(tmp_path / "export")

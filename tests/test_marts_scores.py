@@ -219,3 +219,14 @@ def test_object_dimension(spark):
     assert (found["7"]["name"], found["7"]["absolute_magnitude_h"], found["7"]["est_diameter_max_m"]) == ("BETA", 19.0, 30.0)
     assert found["7"]["is_sentry_object"] and found["7"]["is_potentially_hazardous"] and found["7"]["approach_count"] == 2
     assert found["8"]["name"] is None
+
+
+def test_sizes_beyond_whole_numbers_have_a_bin(spark):
+    sizes = spark.createDataFrame([(-1e12,), (-1e300,), (-10.0,), (1e300,), (999.9,), (None,)], "est_diameter_mean_m double")
+    bins = [r[0] for r in sizes.select(marts.size_bin()).collect()]
+    assert bins == [-2147483600, -2147483600, -50, 1000, 950, None]
+
+
+def test_percentiles_without_scores(spark):
+    nothing = spark.createDataFrame([(None,)], "risk_score double")
+    assert [tuple(r) for r in risk.approx_risk_percentiles(nothing).collect()] == [(0.5, 0, None), (0.9, 0, None), (0.99, 0, None)]
