@@ -21,6 +21,7 @@ from perigee.operators.staging import STAGED_COLUMNS
 from perigee.plans import sinks
 from perigee.plans.landing import Landing
 from perigee.sources import feed, ingest, ledger, tables
+from perigee.sources.raw_file import read_json_array
 
 STAGED_TABLE = "stg_approaches"
 
@@ -160,6 +161,16 @@ def stage_feed(spark: SparkSession, data_dir: str, params: Params = DEFAULT) ->
         return stage_summary(pages, sinks.write_table(fresh, root, STAGED_TABLE))
 
 
+def stage_raw_file(spark: SparkSession, path: str) -> DataFrame:
+    """Stage an archived feed, one JSON file that holds an array of all responses; return the staged table's rows.
+
+    Feed order is the place in the file.
+    """
+    archived = F.lit(dt.datetime(2000, 1, 1)).cast("timestamp_ntz")
+    pages = read_json_array(spark, path).select(F.col("element").alias("page_id"), archived.alias("fetched_at"), "body")
+    return sinks.write_table(staging.staged_with_order(pages), _root(spark), STAGED_TABLE).select(*STAGED_COLUMNS)
+
+
 def stage_feed_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the same landing again and again, once stopped while it writes, and compare what readers find.
 
