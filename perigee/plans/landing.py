@@ -3,8 +3,9 @@
 ``data_dir`` holds ``feed_pages.parquet``, ``fetch_attempts.parquet`` and
 ``ingest_runs.parquet``.  Each function builds what it needs from the
 landed pages through a :class:`Landing` context, which stages the pages
-once per call (written once, so later steps do not parse JSON again) and
-derives the star schema, scores and flags from that staged table.
+once (written, so that neither later steps nor later queries parse JSON
+again until pages are added) and derives the star schema, scores and flags
+from that staged table.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from perigee.config import DEFAULT, Params
 from perigee.operators import anomaly, marts, quality, reports, risk, staging, star, stats
 from perigee.operators.staging import STAGED_COLUMNS
+from perigee.plans import sinks
 from perigee.sources import feed, ledger, tables
 
 
@@ -59,9 +61,18 @@ class Landing:
 
     @cached_property
     def staged_ordered(self) -> DataFrame:
-        """Staged rows with the kept row's feed order, materialized once."""
+        """Staged rows with the kept row's feed order.
+
+        Pages are parsed only if no finished table was staged from these
+        very files, with the same window and distance limit.
+        """
         p = self.params
-        return tables.materialize(staging.staged_with_order(self.pages, p.window, p.max_miss_distance_lunar), "staged")
+        start, end = p.window.start.isoformat(), p.window.end.isoformat()
+        mark = tables.content_mark(tables.read_table(self.spark, self.data_dir, "feed_pages"))
+        root, name = tables.output_root(self.spark), f"staged/{mark}-{start}-{end}-{p.max_miss_distance_lunar}"
+        if not sinks.table_versions(self.spark, root, name):
+            return sinks.write_table(staging.staged_with_order(self.pages, p.window, p.max_miss_distance_lunar), root, name)
+        return sinks.read_written(self.spark, root, name)
 
     @cached_property
     def staged(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -32,6 +33,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def content_mark(table: DataFrame) -> str:
+    """A name for what a table read from files holds now: it changes when files come, go or are rewritten."""
+    jvm, hadoop = table.sparkSession.sparkContext._jvm, table.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    folders: dict[str, list] = {}
+    for name in table.inputFiles():
+        folders.setdefault(name.rpartition("/")[0], []).append(name)
+    found = hashlib.sha256()
+    for folder, names in sorted(folders.items()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder))
+        wanted = {name.rpartition("/")[2] for name in names}
+        for status in path.getFileSystem(hadoop).listStatus(path):
+            if status.getPath().toUri().getRawPath().rpartition("/")[2] in wanted:
+                found.update(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return found.hexdigest()[:24]
+
+
 def spread_rows(df: DataFrame, key: str) -> DataFrame:
     """Deal rows out by ``key`` before CPU-heavy work, when ``spark.perigee.scan.partitions`` says over how many tasks.
 

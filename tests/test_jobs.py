@@ -53,6 +53,17 @@ def test_staging_again_after_a_stop_leaves_the_same_rows(spark, folder):
     assert _rows(rows.drop("copies_first", "copies_again", "copies_recovered")) == _rows(landing.clean_approaches(spark, folder))
 
 
+def test_marts_follow_the_landing(spark, folder, tmp_path):
+    pages = spark.read.parquet(f"{folder}/feed_pages.parquet")
+    week = F.col("start_date") == "2024-03-04"
+    pages.where(~week).write.parquet(f"{tmp_path}/feed_pages.parquet")
+    before = landing.mart_hazard_summary(spark, str(tmp_path))
+    assert _rows(landing.mart_hazard_summary(spark, str(tmp_path))) == _rows(before)
+    pages.where(week).write.mode("append").parquet(f"{tmp_path}/feed_pages.parquet")
+    after = _rows(landing.mart_hazard_summary(spark, str(tmp_path)))
+    assert after == _rows(landing.mart_hazard_summary(spark, folder)) != _rows(before)
+
+
 def test_csv_only_within_the_limit(spark, tmp_path):
     df = spark.createDataFrame([(i, f' text "{i}" ') for i in range(5)], "id int, label string")
     folder = str(tmp_path / "export")
