@@ -250,12 +250,13 @@ def check_quality(spark: SparkSession, data_dir: str, land: Landing | None = Non
     land = land or Landing(spark, data_dir)
     staged = land.staged
     report = quality.quality_report(quality.contract_violations(staged))
-    rows = [r.asDict() for r in report.collect()]
+    found = report.collect()  # one row per check
+    rows = [r.asDict() for r in found]
     metrics, profile = quality.metrics_and_profile(staged)
     status = "pass" if rows and rows[0]["status"] == "pass" else "fail"
     payload = {"status": status, "metrics": metrics, "columns": profile, "failures": rows}
     sinks.write_json_report(spark, _root(spark), "quality_report", payload)
-    return report
+    return spark.createDataFrame(found, report.schema)
 
 
 # --- warehouse -------------------------------------------------------------

@@ -12,7 +12,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROW_KEY = "row_key"
+#: Named so that tables hardly have such a column of their own.
+ROW_KEY = "perigee_row_key"
 LANDING_TABLES = ("ingest_runs", "fetch_attempts", "feed_pages")
 
 _OUTPUT_CONF = "spark.perigee.output.dir"
@@ -132,7 +133,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, a number that no other row has. Only once written does a row keep its number."""
+    """Add ``perigee_row_key``, a number that no other row has. Only once written does a row keep its number."""
     return docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
