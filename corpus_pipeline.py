@@ -3,7 +3,7 @@
 Good documents are kept, near-duplicates dropped, personal data redacted,
 sources mixed to their weights, and the result packed into sequences.  Each
 stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; all but the
-last keep the columns of ``docs``; the first adds ``row_key``, by which later
+last keep the columns of ``docs``; the first adds ``perigee_row_key``, by which later
 stages tell rows apart.
 """
 

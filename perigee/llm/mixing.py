@@ -202,7 +202,7 @@ def mix_sources(
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents a mix takes, each as many times as it is taken.
 
-    Rows are told apart by ``row_key``, which is written first if ``docs``
+    Rows are told apart by ``perigee_row_key``, which is written first if ``docs``
     has none, so repeated and null ids are mixed like any other.  Keeps the
     columns of ``docs``.
     """

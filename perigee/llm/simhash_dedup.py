@@ -140,7 +140,7 @@ def near_duplicates(
 def one_per_group(docs: DataFrame, **options) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest doc_id.
 
-    Rows are told apart by ``row_key``, which is written first if ``docs``
+    Rows are told apart by ``perigee_row_key``, which is written first if ``docs``
     has none, so repeated and null ids lose no text; a null doc_id comes
     last in its group.  Keeps the columns of ``docs``.
     """
