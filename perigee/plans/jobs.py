@@ -70,8 +70,10 @@ def fetch_recorded(spark: SparkSession, data_dir: str, landing_dir: str, max_att
     pages = tables.read_table(spark, data_dir, "feed_pages")
     last = pages.agg(F.max("fetched_at")).first()[0] or dt.datetime(2000, 1, 1)
     service = ingest.RecordedService(tables.read_table(spark, data_dir, "service_replies"), last + dt.timedelta(hours=1))
-    log = ingest.ingest_feed(spark, tables.ingest_runs(spark, data_dir), pages, service, landing_dir, "", max_attempts=max_attempts)
-    sinks.write_table(ingest.unfinished_chunks(log, max_attempts), _root(spark), "unfinished_chunks")
+    log, unfinished = ingest.ingest_feed(
+        spark, tables.ingest_runs(spark, data_dir), pages, service, landing_dir, "", max_attempts=max_attempts
+    )
+    sinks.write_table(unfinished, _root(spark), "unfinished_chunks")
     return log
 
 

@@ -194,11 +194,12 @@ def ingest_feed(
     api_key: str,
     params: Params = DEFAULT,
     max_attempts: int = MAX_ATTEMPTS,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Fetch what the runs still need and append it to the landing tables.
 
     Returns the log of this call's requests (see ``LOG``), bodies without
-    links and keys.  ``out_root`` receives ``fetch_attempts.parquet`` and
+    links and keys, and the chunks that still lack pages, those given up in
+    earlier calls included.  ``out_root`` receives ``fetch_attempts.parquet`` and
     ``feed_pages.parquet`` folders (appended to); called again after a stop,
     the run goes on from what they hold.
     """
@@ -221,16 +222,19 @@ def ingest_feed(
         )
         requests = tables.materialize(requests, "requests")
         if requests.isEmpty():
-            return reduce(DataFrame.unionByName, steps)
+            return reduce(DataFrame.unionByName, steps), _unfinished_chunks(spark, out_root, plan)
         steps.append(tables.materialize(_ask(transport, requests, api_key), "answers"))
         last_id = _land(steps[-1], out_root, last_id)
         todo = _next_requests(steps[-1], max_attempts)
 
 
-def unfinished_chunks(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Chunks that were given up, with the page they still lack and what its last request came to."""
-    given_up = log.where(~F.col("landed") & (F.col("attempt_no") >= max_attempts))
-    return given_up.select("run_id", "chunk_no", "start_date", "end_date", F.col("page").alias("missing_from_page"), "http_status", "error_text")
+def _unfinished_chunks(spark: SparkSession, out_root: str, plan: DataFrame) -> DataFrame:
+    """Planned chunks whose last request landed nothing, with the first page they lack."""
+    last = _last_requests(spark, out_root, plan)
+    given_up = plan.select("run_id", "chunk_no", F.lit(0).alias("page")).limit(0) if last is None else last.where(~F.col("landed"))
+    return given_up.join(plan, ["run_id", "chunk_no"]).select(
+        "run_id", "chunk_no", "start_date", "end_date", F.col("page").alias("missing_from_page")
+    )
 
 
 def new_run(spark: SparkSession, run_id: int, api_base: str, params: Params = DEFAULT, force: bool = False) -> DataFrame:

@@ -105,13 +105,18 @@ def test_every_answer_decides_the_next_request(spark, folder, max_attempts):
     assert sorted(map(tuple, log.select(columns).collect()), key=repr) == expected
     secret = F.col("error_text").rlike("api_key=(?!REDACTED)") | F.col("body_clean").rlike('api_key=(?!REDACTED)|"links"')
     assert log.where(secret).count() == 0 and log.where("landed <> (body_clean is not null)").count() == 0
-    given_up = {r[:2] for r in expected if not r[-1] and r[3] == max_attempts}
-    reported = sinks.read_written(spark, spark.conf.get("spark.perigee.output.dir"), "unfinished_chunks")
-    assert given_up and {(r["run_id"], r["chunk_no"]) for r in reported.collect()} == given_up
+    given_up = {r[:3] for r in expected if not r[-1] and r[3] == max_attempts}
+    assert given_up and _unfinished(spark) == given_up
+
+
+def _unfinished(spark):
+    rows = sinks.read_written(spark, spark.conf.get("spark.perigee.output.dir"), "unfinished_chunks").collect()
+    return {(r["run_id"], r["chunk_no"], r["missing_from_page"]) for r in rows}
 
 
 def test_a_stopped_run_goes_on_where_it_was(spark, folder, tmp_path):
     whole = jobs.fetch_and_stage(spark, folder)
+    unfinished = _unfinished(spark)
     pages = tables.read_table(spark, folder, "feed_pages")
     since = pages.agg(F.max("fetched_at")).first()[0]
     service = ingest.RecordedService(tables.read_table(spark, folder, "service_replies"), since)
@@ -120,6 +125,9 @@ def test_a_stopped_run_goes_on_where_it_was(spark, folder, tmp_path):
             ingest.ingest_feed(spark, tables.ingest_runs(spark, folder), pages, StoppedService(service, steps), str(tmp_path), "")
     resumed = jobs.fetch_and_stage(spark, folder, str(tmp_path))
     assert resumed.exceptAll(whole).count() == whole.exceptAll(resumed).count() == 0
+    assert _unfinished(spark) == unfinished
+    log = jobs.fetch_recorded(spark, folder, str(tmp_path))
+    assert log.count() == 0 and _unfinished(spark) == unfinished
     attempts = spark.read.parquet(f"{tmp_path}/fetch_attempts.parquet")
     assert attempts.count() == attempts.select("attempt_id").distinct().count() == len(list(_expected_requests(spark, folder, 4)))
     # Rows staged from the landing alone are all still there.
