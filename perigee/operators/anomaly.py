@@ -47,6 +47,12 @@ def rules_column() -> Column:
     return F.concat_ws(",", *[F.when(_rule_test(*r), F.lit(r[0])) for r in RULES])
 
 
+def broken_rules() -> Column:
+    """The rules that hold, each with the value of the measure it tests."""
+    tested = [F.struct(F.lit(r[0]).alias("rule"), F.col(r[1]).cast("double").alias("value")) for r in RULES]
+    return F.array_compact(F.array(*[F.when(_rule_test(*r), pair) for r, pair in zip(RULES, tested)]))
+
+
 def anomaly_rules(named: DataFrame) -> DataFrame:
     return named.select("approach_id", rules_column().alias("rules"))
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.config import DEFAULT, Params
-from perigee.operators import anomaly, hazard_model as model, history, marts, quality, risk, staging, star, stats, weight_sweep
+from perigee.operators import anomaly, changes, hazard_model as model, history, lookups, marts, quality, risk, slices, staging, star, stats, weight_sweep
 from perigee.operators.staging import STAGED_COLUMNS
 from perigee.plans import sinks
 from perigee.plans.landing import Landing
@@ -35,6 +36,18 @@ WAREHOUSE_TABLES = (
     "mart_monthly_neo",
 )
 
+# What names a row of each table across two versions of the warehouse.  New
+# approaches renumber the fact's ids, so it goes by the approach itself.
+WAREHOUSE_KEYS = {
+    "dim_date": ["date_key"],
+    "dim_neo": ["neo_id"],
+    "fact_close_approach": staging.APPROACH_KEY,
+    "mart_daily_neo": ["date"],
+    "mart_hazard_summary": ["size_band"],
+    "mart_size_distribution": ["size_bin_m"],
+    "mart_monthly_neo": ["year", "month"],
+}
+
 EXPORTED_TABLES = (
     "dim_date",
     "dim_neo",
@@ -198,6 +211,14 @@ def stage_feed_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.groupBy(*STAGED_COLUMNS).agg(*[F.sum(name).alias(name) for name in reads])
 
 
+def lookup_approaches(
+    spark: SparkSession, data_dir: str, wanted: Sequence[lookups.Lookup] = lookups.EXAMPLE_LOOKUPS
+) -> DataFrame:
+    """Write the staged table in an order that suits lookups by date, size or both; return the rows that ``wanted`` finds."""
+    ordered = lookups.in_lookup_order(Landing(spark, data_dir).staged_ordered)
+    return lookups.lookup_approaches(sinks.write_table(ordered, _root(spark), STAGED_TABLE), wanted)
+
+
 def write_quarantine(land: Landing) -> DataFrame:
     return sinks.write_table(feed.quarantine_pages(land.pages), _root(land.spark), "quarantine_pages")
 
@@ -264,11 +285,12 @@ def check_quality(spark: SparkSession, data_dir: str, land: Landing | None = Non
 # --- warehouse -------------------------------------------------------------
 
 
-def warehouse_frames(land: Landing) -> dict[str, DataFrame]:
+def warehouse_frames(land: Landing, numbered: bool = True) -> dict[str, DataFrame]:
+    """The warehouse's tables; without ``numbered`` the fact lacks its surrogate ids."""
     return {
         "dim_date": land.calendar,
         "dim_neo": land.objects,
-        "fact_close_approach": land.fact,
+        "fact_close_approach": land.fact if numbered else land.rows,
         "mart_daily_neo": marts.mart_daily_neo(land.rows_dated),
         "mart_hazard_summary": land.hazard_summary,
         "mart_size_distribution": marts.mart_size_distribution(land.rows),
@@ -288,6 +310,40 @@ def build_warehouse(spark: SparkSession, data_dir: str, land: Landing | None = N
     return _counts_frame(spark, counts)
 
 
+def compare_warehouse(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_MERGE_CUTOFF, params: Params = DEFAULT
+) -> DataFrame:
+    """How many rows of each warehouse table the pages landed from ``cutoff`` on add, remove or change.
+
+    The differing rows go to ``changes/<table>`` with their old and new
+    values.  Published tables are neither read nor written.
+    """
+    root = _root(spark)
+    new = Landing(spark, data_dir, params)
+    with tables.temporary_tables(spark):
+        earlier = new.pages.where(F.col("fetched_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        staged = staging.staged_with_order(earlier, params.window, params.max_miss_distance_lunar)
+        old = Landing(spark, data_dir, params, staged_ordered=tables.materialize(staged, "staged-before"))
+        old_frames, new_frames = warehouse_frames(old, numbered=False), warehouse_frames(new, numbered=False)
+        counts = []
+        for name, key in WAREHOUSE_KEYS.items():
+            before, after = (tables.materialize(frames[name], name) for frames in (old_frames, new_frames))
+            differing = sinks.write_table(changes.table_changes(before, after, key), root, f"changes/{name}")
+            found = {r["change"]: r["count"] for r in differing.groupBy("change").count().collect()}
+            kinds = [found.get(kind, 0) for kind in ("added", "removed", "changed")]
+            counts.append((name, sinks.count_rows(before), sinks.count_rows(after), *kinds))
+    return spark.createDataFrame(
+        counts, "table_name string, rows_old bigint, rows_new bigint, added bigint, removed bigint, changed bigint"
+    )
+
+
+def slice_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the summary by day and size band; return the headline figures of every range of weeks, read from it alone."""
+    land = Landing(spark, data_dir)
+    summary = sinks.write_table(slices.slice_summary(land.rows), _root(spark), "slice_summary")
+    return slices.slice_figures(summary, land.params.window)
+
+
 # --- risk, statistics and anomalies ----------------------------------------
 
 
