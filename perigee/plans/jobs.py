@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.config import DEFAULT, Params
-from perigee.operators import anomaly, changes, hazard_model as model, history, lookups, marts, quality, risk, slices, staging, star, stats, weight_sweep
+from perigee.operators import anomaly, changes, hazard_model as model, history, lookups, marts, neighbours, quality, risk, slices, staging, star, stats, weight_sweep
 from perigee.operators.staging import STAGED_COLUMNS
 from perigee.plans import sinks
 from perigee.plans.landing import Landing
@@ -397,6 +397,12 @@ def flag_anomalies(spark: SparkSession, data_dir: str, land: Landing | None = No
     return spark.createDataFrame([(screened, flagged)], "approaches bigint, anomalies bigint")
 
 
+def distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approaches far from their nearest neighbours: a repeatable check on the forest's anomalies."""
+    land = Landing(spark, data_dir)
+    return neighbours.distance_outliers(land.features, contamination=land.params.contamination)
+
+
 # --- export ----------------------------------------------------------------
 
 
