@@ -90,29 +90,36 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = "dot") -> tupl
     than tokens gets a sequence to itself.
     """
     room = capacity.vector()
-    left = np.empty((max(len(lengths), 1), 3))
+    # What is left of each open sequence, one row per limit, and the sequence's number.
+    left, open_bins = np.empty((3, max(len(lengths), 1))), np.empty(max(len(lengths), 1), np.int64)
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    first, used = 0, 0
-    for i in np.argsort(-lengths, kind="stable").tolist():
+    smallest = lengths.min() / capacity.tokens if len(lengths) else 0.0
+    used, made = 0, 0
+    for step, i in enumerate(np.argsort(-lengths, kind="stable").tolist()):
         size = float(lengths[i])
         need = np.array([size, 1.0, size * size]) / room
-        chosen = used
-        if size < capacity.tokens:
-            rest = left[first:used] - need
-            fits = np.flatnonzero((rest >= -1e-12).all(axis=1))
-            if len(fits):
-                # What is left shrinks as sequences fill, so the tightest fit has the smallest dot product
-                # with the demand for fullness: weigh what is left against it.
-                score = -(rest[fits] @ need) if rule == "dot" else -(rest[fits] ** 2).sum(axis=1)
-                chosen = first + int(fits[np.argmax(score)])
-        if chosen == used:
-            left[used] = 1.0
-            used += 1
-        bins[i] = chosen
-        offsets[i] = round((1.0 - left[chosen, 0]) * capacity.tokens)
-        left[chosen] -= need
-        if size >= capacity.tokens and chosen == first:
-            first += 1
+        if size >= capacity.tokens:
+            bins[i], made = made, made + 1
+            continue
+        if step % 256 == 0:
+            # Sequences that not even the smallest piece fits into are done.
+            going = np.flatnonzero(left[0, :used] >= smallest - 1e-12)
+            left[:, : len(going)], open_bins[: len(going)] = left[:, going], open_bins[going]
+            used = len(going)
+        rest = left[:, :used] - need[:, None]
+        fits = np.flatnonzero(rest.min(axis=0) >= -1e-12)
+        if len(fits):
+            # What is left shrinks as sequences fill, so the tightest fit has the smallest dot product
+            # with the demand for fullness: weigh what is left against it.
+            score = -(need @ rest[:, fits]) if rule == "dot" else -(rest[:, fits] ** 2).sum(axis=0)
+            chosen = int(fits[np.argmax(score)])
+        else:
+            chosen = used
+            left[:, used], open_bins[used] = 1.0, made
+            used, made = used + 1, made + 1
+        bins[i] = open_bins[chosen]
+        offsets[i] = round((1.0 - left[0, chosen]) * capacity.tokens)
+        left[:, chosen] -= need
     return bins, offsets
 
 

@@ -1,13 +1,18 @@
-"""Token ids of whole text columns, each distinct word tokenized once.
+"""Token ids of whole text columns.
 
-Tokenizers split a text at blanks before they merge, so the ids of a text
-are the ids of its words in a row.  A batch is cut into words with array
-operations, and only words not met before go to the tokenizer.  Texts
-that contain an added token, such as ``<|endoftext|>``, go there whole.
+Vocabularies that only split a text and merge its bytes are handed to
+``tiktoken``, which makes the same merges several times faster.  For others
+each distinct word is tokenized once: tokenizers split a text at blanks before
+they merge, so the ids of a text are the ids of its words in a row.  A batch is
+cut into words with array operations, and only words not met before go to the
+tokenizer.  Texts that contain an added token, such as ``<|endoftext|>``, go
+there whole.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -58,6 +63,32 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)}
 
 
+#: How byte-level vocabularies split a text before they merge; possessive where nothing that follows could need a shorter match.
+_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: Longer runs of white space overflow the stack of the pattern above.
+_MOST_WHITE = 100_000
+
+
+def byte_merges(vocabulary: str):
+    """A ``tiktoken`` encoding that gives the same ids, or None if the tokenizer file asks for more than splitting and merging bytes."""
+    import tiktoken
+
+    spec = json.loads(vocabulary)
+    model, split = spec["model"], spec["pre_tokenizer"] or {}
+    plain = (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) == ("ByteLevel", True, False)
+    changes = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if not plain or spec["normalizer"] or model["type"] != "BPE" or any(model.get(c) for c in changes):
+        return None
+    ids, letters = model["vocab"], _byte_letters()
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    order = [ids[m] for m in merged]
+    if order != sorted(order):  # ids stand for the order of merges there
+        return None
+    back = {letter: byte for byte, letter in letters.items()}
+    ranks = {bytes(back[c] for c in token): ids[token] for token in [*letters.values(), *merged]}
+    return tiktoken.Encoding("merges", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class WordTokenizer:
     """Encodes text columns with the contents of a byte-level tokenizer file."""
 
@@ -67,6 +98,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.added = list(self.tokenizer.get_added_tokens_decoder().values())
         self.letters = _byte_letters()
+        self.merges = byte_merges(vocabulary)
         #: Words remembered, in two generations: the old one goes when the young one is full.
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -126,19 +158,34 @@ class WordTokenizer:
             found |= np.array([any(t in form for t in later) for form in forms], bool)
         return found
 
+    def _with_long_blanks(self, texts: pa.Array) -> np.ndarray:
+        """Which texts hold more white space in a row than the split pattern can take."""
+        found = np.zeros(len(texts), bool)
+        for i in np.flatnonzero(pc.binary_length(texts).to_numpy() > _MOST_WHITE):
+            found[i] = any(m.end() - m.start() > _MOST_WHITE for m in re.finditer(r"\s{2,}", texts[int(i)].as_py()))
+        return found
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text starts (one more entry than texts); null is empty."""
         texts = pa.array(texts.fill_null(""), pa.large_string())
         whole = self._with_added_token(texts)
+        encode = self._encode_words
+        if self.merges:
+            whole |= self._with_long_blanks(texts)
+            encode = self._encode_merges
         if not whole.any():
-            return self._encode_words(texts)
-        ids, starts = self._encode_words(pc.if_else(pa.array(whole), pa.scalar("", pa.large_string()), texts))
+            return encode(texts)
+        ids, starts = encode(pc.if_else(pa.array(whole), pa.scalar("", pa.large_string()), texts))
         own = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.filter(pa.array(whole)).to_pylist()]
         sizes = np.zeros(len(texts), np.int64)
         sizes[whole] = [len(i) for i in own]
         ids = np.insert(ids, np.repeat(starts[:-1], sizes), np.concatenate(own).astype(ids.dtype))
         return ids, starts + np.append(0, np.cumsum(sizes))
 
+    def _encode_merges(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [array("I", self.merges.encode_ordinary(text.as_py())) for text in texts]
+        return np.frombuffer(b"".join(ids), "<u4"), np.append(0, np.cumsum([len(i) for i in ids], dtype=np.int64))
+
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: offsets[-1]]

@@ -117,6 +117,18 @@ def test_word_tokenizer_equals_whole_text(file):
         assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_long_runs_of_blanks_are_tokenized_whole():
+    file = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    with open(file, encoding="utf-8") as f:
+        own = WordTokenizer(f.read())
+    assert own.merges
+    texts = ["a b", " " * 1_200_000 + "x", "", "x" * 200_000 + "  \n y"]
+    ids, starts = own.encode(pa.array(texts))
+    plain = Tokenizer.from_file(file)
+    for text, a, b in zip(texts, starts, starts[1:]):
+        assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(7)
     starts = np.append(0, np.cumsum(rng.integers(1, 5000, 12)))
