@@ -67,7 +67,9 @@ def _near_links(prints: DataFrame, max_bits: int, crowded: int) -> DataFrame:
     """Edges ``a, b`` between the representatives of linked fingerprints.
 
     Every link between different fingerprints is either an edge or implied
-    by edges through a third one.
+    by edges through a third one.  Each fingerprint has many keys, which
+    Spark's size estimates leave out: left to them, it would broadcast what
+    only fits the executors.
     """
     segments = _segments(max_bits + 1)
     rows = prints.select("fingerprint", "node")
@@ -78,7 +80,7 @@ def _near_links(prints: DataFrame, max_bits: int, crowded: int) -> DataFrame:
         full.select("ring", "key", F.lit(None).cast("long"), F.lit(None).cast("long"))
     ).toDF("ring", "key", "other", "b")
     asking = rows.select(F.explode(_keys(segments, True)).alias("k"), "fingerprint", "node").select("k.ring", "k.key", "fingerprint", F.col("node").alias("a"))
-    pairs = asking.join(met, ["ring", "key"]).where(F.col("other").isNull() | ((F.col("a") < F.col("b")) & _chain_holds(segments, max_bits)))
+    pairs = asking.join(met.hint("merge"), ["ring", "key"]).where(F.col("other").isNull() | ((F.col("a") < F.col("b")) & _chain_holds(segments, max_bits)))
     pairs = materialize(pairs.select("fingerprint", "a", "b"), "simhash-links")
     dense = pairs.where("b is null").select("fingerprint", F.col("a").alias("node")).distinct()
     return pairs.where("b is not null").select("a", "b").union(_links_by_neighbourhood(dense, max_bits))
@@ -101,9 +103,9 @@ def _links_by_neighbourhood(dense: DataFrame, max_bits: int) -> DataFrame:
     around = dense.select(ball(far).alias("middle"), F.col("node").alias("a"))
     hub = dense.select(ball(near).alias("middle"), "node").groupBy("middle").agg(F.min("node").alias("b"))
     if near == far:
-        return around.join(hub, "middle").where("a != b").select("a", "b").distinct()
+        return around.join(hub.hint("merge"), "middle").where("a != b").select("a", "b").distinct()
     inner = dense.select(ball(near).alias("middle"), F.col("node").alias("b"))
-    return around.join(inner, "middle").where("a != b").select("a", "b").distinct()
+    return around.join(inner.hint("merge"), "middle").where("a != b").select("a", "b").distinct()
 
 
 def near_duplicates(
@@ -129,10 +131,10 @@ def near_duplicates(
     links = _near_links(prints.where("node is not null"), max_bits, crowded)
     groups = connected_components(links)
     named = materialize(
-        prints.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")),
+        prints.join(groups.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")),
         "simhash-groups",
     )
-    return signed.join(named, "fingerprint").select(
+    return signed.join(named.hint("merge"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 

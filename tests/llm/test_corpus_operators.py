@@ -62,6 +62,16 @@ def test_near_duplicates_equal_all_pairs(docs, max_bits, crowded):
     assert (rows["component_id"] == group).all()
 
 
+def test_many_fingerprints_are_not_broadcast(spark):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        rows = simhash_dedup.near_duplicates(docs).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted(rows["doc_id"]) == list(range(6000))
+
+
 def test_rows_without_an_id_of_their_own_stay(spark):
     texts = [" ".join(f"{c}{i}" for i in range(50)) for c in "abcdef"]
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[4]), (3, texts[4]), (9, texts[5])]
