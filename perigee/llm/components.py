@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternating star contraction: each step hangs a node's larger (then its
     smaller) neighbours on the least one, until nothing moves.  Steps grow
     with the logarithm of the component size, and each is a few aggregates
-    and joins over the edges.
+    and joins over the edges, both sides shuffled: nodes are never broadcast.
     """
     edges = materialize(
         edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges"
@@ -35,10 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("v", "u"))
     least = both.groupBy("u").agg(F.min("v").alias("w")).select("u", F.least("u", "w").alias("w"))
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("w").alias("v")).distinct()
+    return both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("w").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("u").agg(F.min("v").alias("w"))
-    moved = edges.join(least, "u").where("v != w").select(F.col("v").alias("u"), F.col("w").alias("v"))
+    moved = edges.join(least.hint("merge"), "u").where("v != w").select(F.col("v").alias("u"), F.col("w").alias("v"))
     return moved.union(least.select("u", "w")).distinct()
