@@ -92,7 +92,8 @@ class RecordedService:
 
     The k-th request of a run for a page gets the k-th recorded reply to it,
     by ``reply_id``.  Replies count as landed after ``since``, in the order
-    of their ids.
+    of their ids.  A step's requests, one per open chunk, are broadcast, so
+    that no step shuffles the whole recording.
     """
 
     def __init__(self, replies: DataFrame, since: dt.datetime):
@@ -102,9 +103,10 @@ class RecordedService:
         self.replies, self.since = replies, since
 
     def respond(self, requests: DataFrame) -> DataFrame:
-        turns = requests.join(self.turns, ["run_id", "start_date", "end_date", "page", "attempt_no"]).select("attempt_id", "reply_id")
+        asked = F.broadcast(requests)
+        turns = self.turns.join(asked, ["run_id", "start_date", "end_date", "page", "attempt_no"]).select("attempt_id", "reply_id")
         landed_at = F.timestamp_micros(F.unix_micros(F.lit(self.since).cast("timestamp")) + F.col("reply_id"))
-        return turns.join(self.replies, "reply_id").select(
+        return self.replies.join(F.broadcast(turns), "reply_id").select(
             "attempt_id", "reply_id", "http_status", "body", landed_at.alias("requested_at"), landed_at.alias("fetched_at"),
             "elapsed_ms", "error_text",
         )

@@ -1,5 +1,6 @@
 """Fetching: what is requested follows from each answer, a stop loses nothing, and no key is written."""
 
+import datetime as dt
 import json
 import os
 
@@ -109,6 +110,20 @@ def test_every_answer_decides_the_next_request(spark, folder, max_attempts):
     assert given_up and _unfinished(spark) == given_up
 
 
+def test_a_step_does_not_shuffle_the_recording(spark, folder):
+    replies = spark.read.parquet(f"{folder}/service_replies.parquet")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    service = ingest.RecordedService(replies, dt.datetime(2024, 7, 1))
+    asked = replies.where("page = 0").select("run_id", "start_date", "end_date", "page").distinct()
+    requests = tables.materialize(asked.withColumns({"attempt_no": F.lit(1), "attempt_id": F.xxhash64(*asked.columns)}), "asked")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plan = service.respond(requests)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "Exchange hashpartitioning" not in plan and plan.count("BroadcastHashJoin") == 2
+
+
 def _unfinished(spark):
     rows = sinks.read_written(spark, spark.conf.get("spark.perigee.output.dir"), "unfinished_chunks").collect()
     return {(r["run_id"], r["chunk_no"], r["missing_from_page"]) for r in rows}
