@@ -2,10 +2,11 @@
 
 One zstandard dictionary is made of what is telling for toxic documents, the
 other of what is common in the rest, above all where it looks like the
-first.  Every window of a text, the opening of a word, is compressed with
-both.  How many bytes the toxic dictionary saves, and in how many windows,
-goes through a logistic fit on labelled documents, so that fixed thresholds
-on the score mean the same whatever the dictionaries hold.
+first.  Words are cut into windows, so that every letter of a text is in
+one, and each window is compressed with both.  How many bytes the toxic
+dictionary saves, and in how many windows, goes through a logistic fit on
+labelled documents, so that fixed thresholds on the score mean the same
+whatever the dictionaries hold.
 """
 
 from __future__ import annotations
@@ -26,13 +27,13 @@ from perigee.sources.tables import materialize, read_table
 
 #: Most labelled documents that train the model, taken in the order of a hash.
 TRAINING_ROWS = 20_000
-#: Bytes of a window: a blank and the first letters of a word, with the blank behind it if it is short.
+#: Bytes of a window. A word's first one starts with the blank before it, its last one may end with the blank behind it.
 WINDOW = 7
 #: A window is telling if toxic documents hold it more often by this many standard errors.
 TELLING = 5.0
 #: Windows that each dictionary may start from.
 TELLING_WINDOWS, COMMON_WINDOWS = 256, 4096
-DICTIONARY_BYTES = 1024
+DICTIONARY_BYTES = 2048
 #: Savings, in bytes, above which windows are counted.
 MARGINS = (2, 3, 4, 5, 6, 7)
 #: zstandard looks for no match near the end of its input, so windows end with this text, which both dictionaries hold.
@@ -46,7 +47,10 @@ def text_windows(text: str | None) -> Counter[bytes]:
     words = Counter((text or "").lower().encode("utf-8", "surrogatepass").translate(_LETTERS).split())
     windows: Counter[bytes] = Counter()
     for word, n in words.items():
-        windows[(b" %b " % word[:WINDOW])[:WINDOW]] += n
+        spaced = b" %b " % word
+        # Texts without blanks between words are one long word here.
+        for at in range(0, len(word) + 1, WINDOW):
+            windows[spaced[at : at + WINDOW]] += n
     return windows
 
 

@@ -114,6 +114,11 @@ def remarks(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
 
 
+@pytest.mark.parametrize("word", ["a", "abcdef", "abcdefg", "incomprehensibly", "一二三四五六七八九十百千"])
+def test_windows_hold_every_letter(word):
+    assert b"".join(toxicity.text_windows(word)).strip() == word.encode()
+
+
 def test_toxic_remarks_are_found_among_held_out_rows(spark, remarks):
     labels = remarks.select("doc_id", "toxic")
     model = toxicity.train_toxicity(remarks.drop("toxic"), labels)
