@@ -303,3 +303,20 @@ def test_a_link_block_between_days_is_no_day(spark):
 def test_links_go_at_any_depth(depth):
     text = '{"a":' * depth + '{"links":{"x":1},"b":[2]}' + "}" * depth
     assert feed._sanitize_text(text) == ('{"a":' * depth + '{"b":[2]}' + "}" * depth, 1, 0)
+
+
+def test_numbers_are_converted_before_rows_are_filtered(spark):
+    """A filter with its own copies of the conversions is too long to be compiled."""
+    pages = spark.createDataFrame([(1, dt.datetime(2024, 7, 1), GOOD)], "page_id long, fetched_at timestamp_ntz, body string")
+    plan = staging.staged_with_order(pages)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.split("\n") if line.strip(" +-:").startswith("Filter")]
+    assert filters and not [line for line in filters if "RLIKE" in line]
+
+
+def test_first_landing_of_a_key_wins(spark):
+    """Missing ids are one key, and so are distances of 0.0 and -0.0."""
+    rows = [(None, "t", -0.0, 2, "b"), (None, "t", 0.0, 1, "a"), ("1", "t", -0.0, 3, "c"), ("1", None, 5.0, 4, "d"), ("1", None, 5.0, 5, "e")]
+    frame = spark.createDataFrame(rows, "neo_id string, approach_datetime string, miss_distance_km double, page_id long, name string")
+    positions = {c: F.lit(0) for c in staging.FEED_ORDER if c != "page_id"}
+    kept = staging.first_in_feed_order(frame.withColumns(positions), keep_order=False).collect()
+    assert sorted(map(str, map(tuple, kept))) == ["('1', 't', 0.0, 'c')", "('1', None, 5.0, 'd')", "(None, 't', 0.0, 'a')"]
