@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perigee.config import Window
-from perigee.operators import anomaly, marts, reports, risk, star, stats
+from perigee.operators import anomaly, marts, reports, risk, staging, star, stats
 
 FACT_ROWS = [
     (0, "P", 20240101, 45.0, False, 9_000_000.0, 23.4, 21_000.0),
@@ -35,6 +35,13 @@ def named(spark, fact):
     return star.fact_with_name(fact, objects)
 
 
+def test_numbering_writes_no_column_that_the_fact_lacks(spark):
+    others = [c for c in (*staging.STAGED_COLUMNS, *staging.FEED_ORDER) if c != "close_approach_date"]
+    day = F.lit("2024-01-02").cast("date").alias("close_approach_date")
+    written = star.fact_close_approach(spark.range(3).select(day, *[F.col("id").alias(c) for c in others])).inputFiles()
+    assert written and "nasa_jpl_url" not in spark.read.parquet(*written).columns
+
+
 @pytest.fixture()
 def dated(spark, fact):
     return star.fact_with_date(fact, star.dim_date(spark, Window(dt.date(2024, 1, 1), dt.date(2024, 1, 3))))
