@@ -320,3 +320,13 @@ def test_first_landing_of_a_key_wins(spark):
     positions = {c: F.lit(0) for c in staging.FEED_ORDER if c != "page_id"}
     kept = staging.first_in_feed_order(frame.withColumns(positions), keep_order=False).collect()
     assert sorted(map(str, map(tuple, kept))) == ["('1', 't', 0.0, 'c')", "('1', None, 5.0, 'd')", "(None, 't', 0.0, 'a')"]
+
+
+def test_only_documents_with_keys_are_rewritten(monkeypatch):
+    """Links go while a body is parsed; strings are looked at only where a key is left. Bodies and keys are made up."""
+    seen = []
+    monkeypatch.setattr(feed, "_API_KEY", type("Pattern", (), {"subn": lambda self, new, text: (seen.append(text), (text, 0))[1]})())
+    nested = '{"a":[{"links":{"links":{"links":1},"u":"api_key=FAKE"},"b":1.50,"b":2}],"links":[{"links":0}]}'
+    assert feed._sanitize_text(nested) == ('{"a":[{"b":1.50,"b":2}]}', 2, 0) and not seen
+    feed._sanitize_text('{"a":"api_key=FAKE","b":"c"}')
+    assert seen == ["api_key=FAKE", "c"]
