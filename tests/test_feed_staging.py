@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from perigee.functions.columns import redact_keys
 from perigee.operators import staging
 from perigee.sources import feed
 
@@ -271,6 +272,18 @@ def test_a_bad_element_spoils_only_itself(spark):
     assert (counts["day_count"], counts["listing_count"], counts["approach_count"]) == (2, 3, 5)
 
 
+def test_each_listing_of_a_spoiled_page_is_parsed_once(spark):
+    plan = feed.parse_pages(_one_page_each(spark, ["{}"])).select("days")._jdf.queryExecution().optimizedPlan().toString()
+    # The page twice (values, syntax), its days as text, a day, a listing and an approach.
+    assert plan.count("from_json(") == 6
+
+
+def test_only_api_keys_are_redacted(spark):
+    texts = [None, "", "api_ke=1 API_KEY=2", f"a?api_key={FAKE_KEY}&b=1 api_key=", "api_key"]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(redact_keys("t")).collect()
+    assert [r[0] for r in found] == [None, "", "api_ke=1 API_KEY=2", "a?api_key=REDACTED&b=1 api_key=REDACTED", "api_key"]
+
+
 def test_a_day_written_twice_counts_twice(spark):
     day = json.dumps([listing("1", None)])
     body = f'{{"near_earth_objects": {{"2024-01-02": {day}, "2024-01-02": {day}}}}}'
