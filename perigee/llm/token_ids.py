@@ -28,31 +28,49 @@ from perigee.llm.worker import worker_store
 REMEMBERED = 100_000
 #: Bytes of text tokenized at a time.
 TEXT_BYTES = 2 << 20
-_BLANK = np.zeros(256, bool)
-_BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
-_SIGN = np.zeros(256, bool)
-_SIGN[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
-#: First bytes of characters that may be blank outside ASCII, and bytes that follow them; no cut is made beside these.
-_UNSURE = np.zeros(256, bool)
-_UNSURE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+#: Bytes of text searched for cuts at a time.
+STRETCH = 1 << 15
+#: What a byte can be; a byte may be several of these.
+_SPACE, _OTHER_BLANK, _LETTER, _SIGN, _HIGH, _UNSURE = (1 << i for i in range(6))
+
+
+def _kinds() -> bytes:
+    """The kinds of every byte."""
+    kinds = bytearray(256)
+    members = {
+        _SPACE: [0x20],
+        _OTHER_BLANK: range(0x09, 0x0E),
+        _LETTER: [*range(0x41, 0x5B), *range(0x61, 0x7B)],
+        _SIGN: [*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)],
+        _HIGH: range(0x80, 0x100),
+        # First bytes of characters that may be blank outside ASCII; no cut is made beside these.
+        _UNSURE: [0xC2, 0xE1, 0xE2, 0xE3],
+    }
+    for kind, held in members.items():
+        for byte in held:
+            kinds[byte] |= kind
+    return bytes(kinds)
+
+
+_KINDS = _kinds()
 
 
 def word_cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Positions in UTF-8 ``data`` where a text starts or tokenizers surely separate: around single blanks between words, and after a letter before a sign."""
     cut = np.zeros(len(data) + 1, bool)
     cut[starts] = True
-    blank = _BLANK[data]
-    at = np.flatnonzero(blank)
-    at = at[(at > 2) & (at < len(data) - 1)]
-    after, before = data[at + 1], data[at - 1]
-    unsure = _UNSURE[after] | ((before >= 0x80) & (_UNSURE[data[at - 2]] | _UNSURE[data[at - 3]]))
-    at = at[~(blank[at + 1] | blank[at - 1] | unsure)]
-    # A space belongs to the word that follows; any other blank stands alone.
-    cut[at] = True
-    cut[at[data[at] != 0x20] + 1] = True
-    cut[1:-1] |= _LETTER[data[:-1]] & _SIGN[data[1:]]
+    kind = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    # Short stretches stay in the processor's cache. Cuts need one byte after them and three before.
+    for start in range(3, len(data) - 1, STRETCH):
+        end = min(start + STRETCH, len(data) - 1)
+        here, after, before = kind[start:end], kind[start + 1 : end + 1], kind[start - 1 : end - 1]
+        apart = (here & (_SPACE | _OTHER_BLANK) != 0) & ((after | before) & (_SPACE | _OTHER_BLANK) == 0)
+        earlier = kind[start - 2 : end - 2] | kind[start - 3 : end - 3]
+        apart &= (after & _UNSURE == 0) & ((before & _HIGH == 0) | (earlier & _UNSURE == 0))
+        # A space belongs to the word that follows; any other blank stands alone.
+        cut[start:end] |= apart
+        cut[start + 1 : end + 1] |= apart & (here & _OTHER_BLANK != 0)
+    cut[1:-1] |= (kind[:-1] & _LETTER != 0) & (kind[1:] & _SIGN != 0)
     return np.flatnonzero(cut)
 
 
@@ -136,15 +154,10 @@ class WordTokenizer:
         if len(self.young) > REMEMBERED:
             self.old, self.young = self.young, {}
         young, old = self.young, self.old
-        new = []
-        for word in words:
-            if word not in young:
-                if word in old:
-                    young[word] = old[word]
-                else:
-                    new.append(word)
-        self._learn(new)
-        return [young[w] for w in words]
+        missing = [w for w in words if w not in young]
+        young.update({w: old[w] for w in missing if w in old})
+        self._learn([w for w in missing if w not in young])
+        return list(map(young.__getitem__, words))
 
     def _with_added_token(self, texts: pa.Array) -> np.ndarray:
         """Which texts contain an added token, as written or, where the tokenizer looks for it there, in normal form."""

@@ -13,7 +13,7 @@ from perigee.llm import pii, quality_classifier, quality_rules, repeated_passage
 from perigee.llm.page_blocks import page_blocks
 from perigee.llm.site_style_tree import main_text
 from perigee.llm.text_counts import count_text
-from perigee.llm.token_ids import WordTokenizer, checksum_ids
+from perigee.llm.token_ids import STRETCH, WordTokenizer, checksum_ids, word_cuts
 from tokenizers import Tokenizer
 
 WORDS = "amber birch cedar delta ember fjord grove heron inlet jetty knoll larch maple north olive".split()
@@ -259,3 +259,14 @@ def test_empty_tables(spark, odd_docs):
     assert quality_classifier.score_quality(none, labels).count() == 0
     assert quality_rules.apply_rules(none, quality_rules.train_on_labels(none, labels)).count() == 0
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_words_are_cut_alike_wherever_they_stand():
+    text = "ab cd\tef  gh\u00a0 ij, \u4e2d k.\n"
+    data = text.encode()
+    alone = word_cuts(np.frombuffer(data * 3, np.uint8), np.array([0]))
+    middle = alone[(alone >= len(data)) & (alone < 2 * len(data))] - len(data)
+    copies = 2 * STRETCH // len(data) + 2
+    cuts = word_cuts(np.frombuffer(data * copies, np.uint8), np.array([0]))
+    for i in range(1, copies - 1):
+        assert (cuts[(cuts >= i * len(data)) & (cuts < (i + 1) * len(data))] - i * len(data)).tolist() == middle.tolist()
