@@ -4,8 +4,9 @@ Vocabularies that only split a text and merge its bytes are handed to
 ``tiktoken``, which makes the same merges several times faster.  For others
 each distinct word is tokenized once: tokenizers split a text at blanks before
 they merge, so the ids of a text are the ids of its words in a row.  A batch is
-cut into words with array operations, and only words not met before go to the
-tokenizer.  Texts that contain an added token, such as ``<|endoftext|>``, go
+cut into words with array operations, and only words not met before are
+tokenized; where the vocabulary marks the ends of words, ``tiktoken`` merges all
+of these in one call.  Texts that contain an added token, such as ``<|endoftext|>``, go
 there whole.
 """
 
@@ -16,6 +17,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +109,33 @@ def byte_merges(vocabulary: str):
     return tiktoken.Encoding("merges", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def word_merges(vocabulary: str):
+    """A ``tiktoken`` encoding of normal words of letters, each ended by a line feed, for vocabularies that mark the end of a word; else None.
+
+    The line feed joins the byte before it first, as the vocabulary's last
+    characters of words come before all merges.
+    """
+    import tiktoken
+
+    model = json.loads(vocabulary)["model"]
+    end = model.get("end_of_word_suffix")
+    if model["type"] != "BPE" or not end or any(model.get(c) for c in ("dropout", "continuing_subword_prefix", "ignore_merges")):
+        return None
+    ids, letters = model["vocab"], _byte_letters()
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    order = [*sorted(ids[c + end] for c in letters.values()), *(ids[m] for m in merged)]
+    if order != sorted(order):  # ids stand for the order of merges there
+        return None
+    back = {letter: byte for byte, letter in letters.items()}
+
+    def written(token: str) -> bytes:
+        return bytes(back[c] for c in token.removesuffix(end)) + b"\n" * token.endswith(end)
+
+    ranks = {bytes([byte]): ids[letter] for byte, letter in letters.items()}
+    ranks |= {written(token): ids[token] for token in [*(c + end for c in letters.values()), *merged]}
+    return tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordTokenizer:
     """Encodes text columns with the contents of a byte-level tokenizer file."""
 
@@ -117,6 +146,11 @@ class WordTokenizer:
         self.added = list(self.tokenizer.get_added_tokens_decoder().values())
         self.letters = _byte_letters()
         self.merges = byte_merges(vocabulary)
+        self.word_merges = None if self.merges else word_merges(vocabulary)
+        if self.word_merges:
+            vocab, end = self.tokenizer.get_vocab(with_added_tokens=False), self.tokenizer.model.end_of_word_suffix
+            #: Which ids end a word.
+            self.ending = np.isin(np.arange(self.word_merges.n_vocab), [i for token, i in vocab.items() if token.endswith(end)])
         #: Words remembered, in two generations: the old one goes when the young one is full.
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -126,26 +160,35 @@ class WordTokenizer:
         self.young, self.old = {}, {}
         pa.default_memory_pool().release_unused()
 
-    def _learn(self, words: list[str]) -> None:
-        """Tokenize unseen words; those of letters only are one unit, which the merge model takes directly."""
-        plain = [w for w in words if w.removeprefix(" ").isalpha()]
-        forms = plain
-        if plain and self.tokenizer.normalizer:
-            forms = self.tokenizer.normalizer.normalize_str(" ".join([w.removeprefix(" ") for w in plain])).split(" ")
+    def _merge_each(self, words: list[str]) -> tuple[bytes, list[int]]:
+        """The ids of normal words of letters in a row, and the byte where each word starts (one more entry than words)."""
         merge, blank, letters = self.tokenizer.model.tokenize, self.letters[0x20], self.letters
-        known, ends, ids = [], [0], []
-        for word, form in zip(plain, forms, strict=True):
-            if not form.removeprefix(" ").isalpha():
-                continue
+        ends, ids = [0], []
+        for form in words:
             if form.isascii():
                 form = blank + form[1:] if form[0] == " " else form
             else:
                 form = form.encode().decode("latin-1").translate(letters)
             ids += [t.id for t in merge(form)]
-            known.append(word)
             ends.append(4 * len(ids))
-        coded = array("I", ids).tobytes()
-        self.young.update({w: coded[i:j] for w, i, j in zip(known, ends, ends[1:])})
+        return array("I", ids).tobytes(), ends
+
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize unseen words; those of letters only are one unit, which the merge model takes directly."""
+        bare = [w.removeprefix(" ") for w in words]
+        letters = list(map(str.isalpha, bare))
+        known = forms = list(compress(words, letters))
+        if known and self.tokenizer.normalizer:
+            forms = self.tokenizer.normalizer.normalize_str(" ".join(compress(bare, letters))).split(" ")
+            units = [pair for pair in zip(known, forms, strict=True) if pair[1].isalpha()]
+            known, forms = [word for word, _ in units], [form for _, form in units]
+        if self.word_merges and known:
+            ids = np.array(self.word_merges.encode_ordinary("\n".join(forms) + "\n"), "<u4")
+            ends = [0, *(4 * np.flatnonzero(self.ending[ids]) + 4).tolist()]
+            coded = ids.tobytes()
+        else:
+            coded, ends = self._merge_each(forms)
+        self.young.update({w: coded[i:j] for w, i, j in zip(known, ends[:-1], ends[1:], strict=True)})
         for word in words:
             if word not in self.young:
                 self.young[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
@@ -201,12 +244,13 @@ class WordTokenizer:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: offsets[-1]]
+        # The buffer may hold more texts than these.
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
         cuts = word_cuts(data, offsets)
-        cuts = cuts[np.searchsorted(cuts, offsets[0]) :]
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), texts.buffers()[2])
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
         coded = words.dictionary_encode()
-        ids = self._ids_of(coded.dictionary.to_pylist())
+        ids = self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), "<u4")
         index = coded.indices.to_numpy()

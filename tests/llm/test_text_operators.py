@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from perigee.llm import pii, quality_classifier, quality_rules, repeated_passages, simple8b, token_files
+from perigee.llm import pii, quality_classifier, quality_rules, repeated_passages, simple8b, token_files, token_ids
 from perigee.llm.page_blocks import page_blocks
 from perigee.llm.site_style_tree import main_text
 from perigee.llm.text_counts import count_text
@@ -270,3 +270,25 @@ def test_words_are_cut_alike_wherever_they_stand():
     cuts = word_cuts(np.frombuffer(data * copies, np.uint8), np.array([0]))
     for i in range(1, copies - 1):
         assert (cuts[(cuts >= i * len(data)) & (cuts < (i + 1) * len(data))] - i * len(data)).tolist() == middle.tolist()
+
+
+def test_texts_beside_a_slice_are_not_cut_again(monkeypatch):
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as f:
+        own = WordTokenizer(f.read())
+    texts = pa.array([prose(i) for i in range(8)], pa.large_string())
+    seen = []
+    monkeypatch.setattr(token_ids, "word_cuts", lambda data, starts: seen.append(len(data)) or word_cuts(data, starts))
+    parts = [own.encode(texts.slice(i, 2))[0] for i in range(0, 8, 2)]
+    assert sum(seen) == sum(len(t.as_py().encode()) for t in texts)
+    assert np.array_equal(np.concatenate(parts), own.encode(texts)[0])
+
+
+def test_merging_many_words_at_once_equals_one_by_one():
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("aeinorst" * 3 + "ÉßяшकЖ中ſİ"), n)) for n in rng.integers(1, 15, 2000)]
+    tokenizer = Tokenizer.from_str(vocabulary)
+    expected = [i for w in words for i in tokenizer.encode(w, add_special_tokens=False).ids]
+    own = WordTokenizer(vocabulary)
+    assert own.word_merges and own.encode(pa.array([" ".join(words)]))[0].tolist() == expected
